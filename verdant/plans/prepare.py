@@ -63,7 +63,8 @@ def prepare_users(users: DataFrame) -> DataFrame:
     address = F.col("shipping_address")
     for field in ADDRESS_TEXT_FIELDS:
         address = address.withField(field, F.translate(address.getField(field), "'", ""))
-    cleaned = F.when(F.col("shipping_address").isNull(), F.lit(None)).otherwise(F.to_json(address))
+    as_json = F.to_json(address, {"ignoreNullFields": "false"})
+    cleaned = F.when(F.col("shipping_address").isNull(), F.lit(None)).otherwise(as_json)
     return accounts.select("user_id", "email", "created_date", "browser", cleaned.alias("shipping_address"))
 
 
