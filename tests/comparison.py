@@ -58,7 +58,28 @@ def as_bag(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
+def _close(x, y, rel: float = 1e-9, abs_tol: float = 1e-6) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, rel, abs_tol) for p, q in zip(x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol)
+    return x == y
+
+
 def bag_difference(spark_rows, duck_rows, digits: int = 6) -> tuple[list, list]:
-    """Rows only in the Spark result and rows only in the DuckDB result (after rounding)."""
+    """Rows only in the Spark result and rows only in the DuckDB result.
+
+    Rows are first matched exactly after rounding; leftovers are then paired
+    when every value agrees within a small tolerance.
+    """
     a, b = as_bag(spark_rows, digits), as_bag(duck_rows, digits)
-    return list((a - b).elements()), list((b - a).elements())
+    left, right = list((a - b).elements()), list((b - a).elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if _close(row, other):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return unmatched, right

@@ -1,7 +1,8 @@
 """Base tables as CSV files with headers, and typed loads of them.
 
 Fields holding commas, quotes, apostrophes or JSON survive because quotes are
-escaped by doubling them (RFC 4180) and whitespace is never trimmed. SKU lists
+escaped by doubling them (RFC 4180) and whitespace is never trimmed. NULL is
+written as a backslash and N so that it stays apart from the empty string. SKU lists
 become JSON array text; the users file quotes every field.
 """
 
@@ -16,8 +17,11 @@ from verdant.sources.schemas import ADDRESS
 
 CSV_TABLES = ("orders", "baskets", "products", "partners", "users", "support_requests")
 
+# NULL is written as \N: with every field quoted, an empty string and NULL
+# would otherwise both come out as "".
 _COMMON = {
     "header": "true",
+    "nullValue": "\\N",
     "escape": '"',
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
