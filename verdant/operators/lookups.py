@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` holds at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` holds at most ``limit`` rows (reads at most limit + 1).
+
+    The answer is remembered per plan, so a catalogue used by several steps is
+    counted once.
+    """
+    key = (df.semanticHash(), limit)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(limit + 1).count() <= limit
+    return _CHECKED[key]
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

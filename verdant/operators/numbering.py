@@ -6,7 +6,9 @@ rows share a time, because the full key is unique), sorted within each
 partition and tagged with their partition and position. The per-partition
 row counts form a table with one row per partition, so its running sum is
 cheap and can be broadcast with a proven size bound. The tagged rows are
-checkpointed so that a lost executor recomputes exactly the same positions.
+written as a Parquet table in the shared folder and read back, which cuts the
+lineage: a lost executor rereads stored positions instead of recomputing them,
+and the tag is an ordinary column, so how the table is read back does not matter.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdant.session import target_partitions
+from verdant.session import scratch_path, target_partitions
 
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
@@ -29,12 +31,14 @@ def gap_free_ids(df: DataFrame, order_by: list[str | Column], id_col: str, parti
     spark = df.sparkSession
     n_parts = partitions or target_partitions(spark)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    tagged = (
+    path = scratch_path(spark, f"numbering-{id_col}")
+    (
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_row_tag", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    tagged = spark.read.parquet(path)
     part = F.shiftright(F.col("_row_tag"), _POSITION_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -105,11 +105,21 @@ def prepare_orders(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The orders base table (see the module docstring)."""
-    catalogue = prepare_products(products)
-    sellers = prepare_partners(partners)
     orders = renumbered_orders(order_batches, users, cutoff).withColumn(
         "partner_id", whole_number(F.col("partner_id"))
     )
+    return finish_orders(orders, products, partners, thin, seed)
+
+
+def finish_orders(orders: DataFrame, products: DataFrame, partners: DataFrame, thin: bool, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Thin (optionally), price and give a profit to renumbered orders.
+
+    Row-local work only: the catalogues travel as maps when their size allows,
+    so no shuffle happens here. Applied to the unthinned orders table it
+    yields the thinned one, as both share the same numbering.
+    """
+    catalogue = prepare_products(products)
+    sellers = prepare_partners(partners)
     if thin:
         orders = thin_unpopular_products(orders, catalogue, seed)
     if is_small(catalogue) and is_small(sellers):
@@ -122,7 +132,7 @@ def prepare_orders(
             .withColumn("_rate", F.try_element_at(rates, F.col("partner_id")))
         )
     else:
-        priced = _priced_by_join(orders, catalogue, sellers)
+        priced = _priced_by_join(orders.drop("basket_total", "profit"), catalogue, sellers)
     priced = priced.withColumn("profit", F.col("basket_total").cast("double") * F.col("_rate"))
     return priced.select(*ORDER_COLUMNS)
 

@@ -34,7 +34,9 @@ class Warehouse:
         cutoff=P.DEFAULT_CUTOFF,
         thin: bool = False,
         seed: int = P.DEFAULT_SEED,
+        unthinned: "Warehouse | None" = None,
     ):
+        self.unthinned = unthinned
         self.spark = spark
         self.raw_folder = raw_folder
         self.store = TableStore(spark, store_root)
@@ -48,11 +50,24 @@ class Warehouse:
         return read_raw_tables(self.spark, self.raw_folder)
 
     def build_base_tables(self) -> None:
-        """Prepare and store the six base tables (orders before the tables that depend on them)."""
+        """Prepare and store the six base tables (orders before the tables that depend on them).
+
+        A thinning warehouse with an unthinned sibling reuses the sibling's
+        renumbered orders, users and tickets: thinning only rewrites SKU lists
+        and prices, row by row.
+        """
         raw = self.raw
         store = self.store
         store.write(P.prepare_products(raw["products"]), "products")
         store.write(P.prepare_partners(raw["partners"]), "partners")
+        if self.thin and self.unthinned is not None:
+            source = self.unthinned
+            store.write(source.base("users"), "users")
+            orders = P.finish_orders(source.base("orders"), raw["products"], raw["partners"], True, self.seed)
+            orders = store.replace(orders, "orders")
+            store.write(P.prepare_baskets(orders, raw["products"]), "baskets")
+            store.write(source.base("support_requests"), "support_requests")
+            return
         store.write(P.prepare_users(raw["users"]), "users")
         orders = P.prepare_orders(
             raw["order_batches"], raw["users"], raw["products"], raw["partners"], self.cutoff, self.thin, self.seed
@@ -118,9 +133,10 @@ def warehouse_for(
 ) -> Warehouse:
     """The warehouse of this session for a raw folder and settings, stored under the shared folder."""
     key = (id(spark), spark.sparkContext.applicationId, raw_folder.rstrip("/"), as_datetime(cutoff), thin, seed)
+    sibling = warehouse_for(spark, raw_folder, cutoff, False, seed) if thin else None
     with _OPEN_LOCK:
         if key not in _OPEN:
-            _OPEN[key] = Warehouse(spark, raw_folder, scratch_path(spark, "warehouse"), cutoff, thin, seed)
+            _OPEN[key] = Warehouse(spark, raw_folder, scratch_path(spark, "warehouse"), cutoff, thin, seed, sibling)
         return _OPEN[key]
 
 

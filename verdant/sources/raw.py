@@ -31,13 +31,15 @@ def write_json_collection(df: DataFrame, path: str) -> None:
 
 
 def distinct_rows(df: DataFrame, key: list[str]) -> DataFrame:
-    """Drop repeated deliveries.
+    """Drop repeated deliveries: exact copies of a row count once.
 
-    Raw rows that share their key are identical copies, so de-duplicating on
-    the key (a narrow hash) equals de-duplicating whole rows and avoids
-    hashing arrays and structs.
+    Rows sharing ``key`` are promised to be identical copies, so this equals
+    keeping one row per key. Whole-row ``distinct`` is used because it plans
+    as a hash aggregate with a map-side combine (copies collapse before the
+    shuffle), where keeping one row per key of rows holding arrays would plan
+    as a sort-based aggregate of ``first`` values.
     """
-    return df.dropDuplicates(key)
+    return df.distinct()
 
 
 def typed_order_batches(order_batches: DataFrame) -> tuple[DataFrame, DataFrame]:
