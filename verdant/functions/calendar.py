@@ -54,6 +54,11 @@ def as_date(value) -> dt.date | None:
     return dt.date.fromisoformat(str(value))
 
 
+def ntz(value) -> Column:
+    """A zone-less timestamp literal, read from text so no time zone is involved."""
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def shift_seconds(anchor, as_of) -> int:
     """Whole seconds from anchor to as_of, the fraction dropped."""
     delta = as_datetime(as_of) - as_datetime(anchor)
@@ -187,4 +192,4 @@ def order_date_custom_period(day: Column, start, end) -> Column:
 def is_after_start_of_day(raw_ts: Column, as_of) -> Column:
     """True when the raw timestamp is later than 00:00 of as_of's date; NULL gives false."""
     midnight = dt.datetime.combine(as_date(as_of), dt.time())
-    return F.coalesce(raw_ts > F.lit(midnight), F.lit(False))
+    return F.coalesce(raw_ts > ntz(midnight), F.lit(False))

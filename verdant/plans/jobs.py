@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from verdant.operators import profiling as prof
 from verdant.operators import rollups as R
 from verdant.operators.baskets import thin_unpopular_products as _thin
+import datetime as _dt
+
 from verdant.plans import checks
+from verdant.plans import generate as G
 from verdant.plans import prepare as P
 from verdant.plans import reports as rep
 from verdant.plans.warehouse import ROLLUP_NAMES, refresh_daily_rollups as _refresh_rollups, rollup, warehouse_for
@@ -26,6 +29,7 @@ from verdant.sources.tables import TableStore
 ANCHOR = rep.DEFAULT_ANCHOR
 AS_OF = rep.DEFAULT_AS_OF
 CUTOFF = P.DEFAULT_CUTOFF
+G_HISTORY = _dt.timedelta(days=735)
 
 
 def _wh(spark: SparkSession, raw_dir: str, thin: bool = False):
@@ -358,3 +362,51 @@ def load_base_tables_csv(spark, raw_dir):
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["ROLLUP_NAMES"]
+
+
+# --- generation ----------------------------------------------------------------------------
+# Sizes follow the given tables: the number of accounts and of orders and
+# tickets per batch, so the generated volume grows with them.
+
+
+def _distinct_users(raw) -> int:
+    return raw["users"].select("user_id").distinct().count()
+
+
+def _batch_rows(df: DataFrame, key: str) -> int:
+    """Distinct ids in the first batch."""
+    return df.filter(F.col("batch") == 1).select(key).distinct().count()
+
+
+def generate_catalogues(spark, raw_dir):
+    """The product catalogue (partners are written beside it)."""
+    raw = read_raw_tables(spark, raw_dir)
+    products, partners = G.generate_catalogues(raw["products"], raw["partners"])
+    folder = scratch_path(spark, "generated-catalogues")
+    partners.write.json(f"{folder}/partners")
+    products.write.json(f"{folder}/products")
+    return spark.read.schema(products.schema).json(f"{folder}/products")
+
+
+def generate_users(spark, raw_dir):
+    raw = read_raw_tables(spark, raw_dir)
+    return G.generate_users(spark, _distinct_users(raw), AS_OF - G_HISTORY, 42)
+
+
+def generate_orders(spark, raw_dir):
+    raw = read_raw_tables(spark, raw_dir)
+    n = _batch_rows(raw["order_batches"], "order_id")
+    return G.generate_orders(spark, n, max(2, _distinct_users(raw)), AS_OF - G_HISTORY, 42)
+
+
+def generate_support_requests(spark, raw_dir):
+    raw = read_raw_tables(spark, raw_dir)
+    n = _batch_rows(raw["request_batches"], "request_id")
+    return G.generate_support_requests(spark, n, AS_OF - G_HISTORY, 42)
+
+
+def generate_dataset(spark, raw_dir):
+    """The seven collections at the scale of the given users table (accounts / 50,000)."""
+    raw = read_raw_tables(spark, raw_dir)
+    scale = _distinct_users(raw) / G.USERS_PER_SCALE
+    return G.generate_dataset(spark, raw["products"], raw["partners"], scale, AS_OF, 42, scratch_path(spark, "generated"))

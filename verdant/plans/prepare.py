@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.calendar import as_datetime
+from verdant.functions.calendar import ntz
 from verdant.functions.text import whole_number
 from verdant.operators.baskets import basket_total, explode_basket, thin_unpopular_products
 from verdant.operators.lookups import is_small, lookup_map
@@ -77,7 +77,7 @@ def orders_after_signup(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def before_cutoff(df: DataFrame, ts: str, cutoff) -> DataFrame:
     """Rows strictly before the cut-off (a plain comparison, pushed to the scan)."""
-    return df.filter(F.col(ts) < F.lit(as_datetime(cutoff)))
+    return df.filter(F.col(ts) < ntz(cutoff))
 
 
 def surviving_orders(order_batches: DataFrame, users: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:

@@ -230,7 +230,7 @@ def period_comparison(
         prev = (today - 2 * n * one, today - (n + 1) * one)
     lo = cal.unshift(dt.datetime.combine(prev[0], dt.time()), anchor, as_of)
     hi = cal.unshift(dt.datetime.combine(cur[1] + one, dt.time()), anchor, as_of)
-    rows = mart_orders.filter((F.col("order_date") >= F.lit(lo)) & (F.col("order_date") < F.lit(hi)))
+    rows = mart_orders.filter((F.col("order_date") >= cal.ntz(lo)) & (F.col("order_date") < cal.ntz(hi)))
     day = shifted_day("order_date", anchor, as_of)
     in_cur = day.between(F.lit(cur[0]), F.lit(cur[1]))
     in_prev = day.between(F.lit(prev[0]), F.lit(prev[1]))
