@@ -410,3 +410,34 @@ def generate_dataset(spark, raw_dir):
     raw = read_raw_tables(spark, raw_dir)
     scale = _distinct_users(raw) / G.USERS_PER_SCALE
     return G.generate_dataset(spark, raw["products"], raw["partners"], scale, AS_OF, 42, scratch_path(spark, "generated"))
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+
+def _table_glob(raw_dir: str, name: str) -> str:
+    """A glob matching exactly one table file, usable as a streaming source path."""
+    return f"{raw_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
+def stream_orders_partner_daily(spark, raw_dir):
+    """Run the orders stream over the order table until it has read everything, then return the result."""
+    from verdant.streaming import jobs as S
+
+    raw = read_raw_tables(spark, raw_dir)
+    folder = scratch_path(spark, "stream-orders")
+    query = S.start_orders_partner_daily(
+        spark, _table_glob(raw_dir, "order_batches"), raw["users"], raw["products"], raw["partners"], folder, CUTOFF
+    )
+    query.awaitTermination()
+    return S.orders_partner_daily_result(spark, folder)
+
+
+def stream_ticket_ingest(spark, raw_dir):
+    """Run the ticket stream over the ticket table until it has read everything, then return the typed rows."""
+    from verdant.streaming import jobs as S
+
+    folder = scratch_path(spark, "stream-tickets")
+    query = S.start_ticket_ingest(spark, _table_glob(raw_dir, "request_batches"), folder)
+    query.awaitTermination()
+    return S.ingested_tickets(spark, folder)
