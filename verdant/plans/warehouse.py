@@ -21,6 +21,17 @@ from verdant.sources.raw import read_raw_tables
 from verdant.sources.tables import TableStore
 
 BASE_TABLES = ("users", "orders", "baskets", "support_requests", "products", "partners")
+# Tables a thinning warehouse shares with its unthinned sibling.
+SHARED_WITH_UNTHINNED = ("users", "support_requests", "products", "partners")
+
+
+def run_in_order(tasks: dict) -> dict:
+    """Run table-building steps one after another; each starts its own Spark jobs.
+
+    Steps run in order rather than from several threads: on a shared pool of
+    cores, overlapping jobs only compete for the same task slots.
+    """
+    return {name: fn() for name, fn in tasks.items()}
 
 
 class Warehouse:
@@ -49,48 +60,82 @@ class Warehouse:
     def raw(self) -> dict[str, DataFrame]:
         return read_raw_tables(self.spark, self.raw_folder)
 
+    def _own_tables(self) -> tuple[str, ...]:
+        if self.thin and self.unthinned is not None:
+            return ("orders", "baskets")
+        return BASE_TABLES
+
     def build_base_tables(self) -> None:
-        """Prepare and store the six base tables (orders before the tables that depend on them).
+        """Prepare and store the base tables.
 
-        A thinning warehouse with an unthinned sibling reuses the sibling's
-        renumbered orders, users and tickets: thinning only rewrites SKU lists
-        and prices, row by row.
+        A thinning warehouse with an unthinned sibling stores only orders and
+        baskets: it thins and reprices the sibling's renumbered orders (a
+        row-by-row rewrite) and shares every other table with it.
         """
         raw = self.raw
         store = self.store
-        store.write(P.prepare_products(raw["products"]), "products")
-        store.write(P.prepare_partners(raw["partners"]), "partners")
         if self.thin and self.unthinned is not None:
             source = self.unthinned
-            store.write(source.base("users"), "users")
             orders = P.finish_orders(source.base("orders"), raw["products"], raw["partners"], True, self.seed)
             orders = store.replace(orders, "orders")
             store.write(P.prepare_baskets(orders, raw["products"]), "baskets")
-            store.write(source.base("support_requests"), "support_requests")
             return
-        store.write(P.prepare_users(raw["users"]), "users")
-        orders = P.prepare_orders(
-            raw["order_batches"], raw["users"], raw["products"], raw["partners"], self.cutoff, self.thin, self.seed
+
+        def orders_table():
+            orders = P.prepare_orders(
+                raw["order_batches"], raw["users"], raw["products"], raw["partners"], self.cutoff, self.thin, self.seed
+            )
+            return store.replace(orders, "orders")
+
+        first = run_in_order(
+            {
+                "orders": orders_table,
+                "users": lambda: store.write(P.prepare_users(raw["users"]), "users"),
+                "products": lambda: store.write(P.prepare_products(raw["products"]), "products"),
+                "partners": lambda: store.write(P.prepare_partners(raw["partners"]), "partners"),
+            }
+        )
+        orders = first["orders"]
+        run_in_order(
+            {
+                "baskets": lambda: store.write(P.prepare_baskets(orders, raw["products"]), "baskets"),
+                "support_requests": lambda: store.write(
+                    P.prepare_support_requests(raw["request_batches"], orders, self.cutoff), "support_requests"
+                ),
+            }
         )
-        orders = store.replace(orders, "orders")
-        store.write(P.prepare_baskets(orders, raw["products"]), "baskets")
-        store.write(P.prepare_support_requests(raw["request_batches"], orders, self.cutoff), "support_requests")
+
+    def _stored_base(self, name: str) -> DataFrame:
+        """A base table known to be built, read without taking the lock."""
+        if name not in self._own_tables():
+            return self.unthinned.base(name)
+        return self.store.read(name)
 
     def build_marts(self) -> None:
-        """Store the five marts from the stored base tables."""
-        t = self.base
-        orders_mart = self.store.replace(M.mart_orders(t("orders"), t("users"), t("partners")), "mart_orders")
-        self.store.write(M.mart_orders_no_preagg(orders_mart), "mart_orders_no_preagg")
-        self.store.write(M.mart_baskets(t("baskets"), t("products"), t("orders"), t("partners")), "mart_baskets")
-        self.store.write(
-            M.mart_support_requests(t("support_requests"), t("orders"), t("partners"), t("users")),
-            "mart_support_requests",
+        """Store the five marts from the stored base tables (built first by the callers)."""
+        t = self._stored_base
+
+        def orders_marts():
+            orders_mart = self.store.replace(M.mart_orders(t("orders"), t("users"), t("partners")), "mart_orders")
+            self.store.write(M.mart_orders_no_preagg(orders_mart), "mart_orders_no_preagg")
+
+        run_in_order(
+            {
+                "mart_orders": orders_marts,
+                "mart_baskets": lambda: self.store.write(
+                    M.mart_baskets(t("baskets"), t("products"), t("orders"), t("partners")), "mart_baskets"
+                ),
+                "mart_support_requests": lambda: self.store.write(
+                    M.mart_support_requests(t("support_requests"), t("orders"), t("partners"), t("users")),
+                    "mart_support_requests",
+                ),
+                "mart_users": lambda: self.store.write(M.mart_users(t("users")), "mart_users"),
+            }
         )
-        self.store.write(M.mart_users(t("users")), "mart_users")
 
     def ensure_base_tables(self) -> None:
         with self._lock:
-            if not all(self.store.exists(n) for n in BASE_TABLES):
+            if not all(self.store.exists(n) for n in self._own_tables()):
                 self.build_base_tables()
 
     def ensure_marts(self) -> None:
@@ -100,6 +145,8 @@ class Warehouse:
                 self.build_marts()
 
     def base(self, name: str) -> DataFrame:
+        if name not in self._own_tables():
+            return self.unthinned.base(name)
         self.ensure_base_tables()
         return self.store.read(name)
 
@@ -167,8 +214,10 @@ def _rollup_table(name: str, anchor, as_of) -> str:
 def refresh_daily_rollups(wh: Warehouse, anchor, as_of) -> DataFrame:
     """Rebuild and store the daily rollups; one row per rollup with its stored group count."""
     with wh._lock:
-        for name, frame in _rollup_frames(wh, anchor, as_of).items():
-            wh.store.write(frame, _rollup_table(name, anchor, as_of))
+        frames = _rollup_frames(wh, anchor, as_of)
+        run_in_order(
+            {name: (lambda n=name, f=frame: wh.store.write(f, _rollup_table(n, anchor, as_of))) for name, frame in frames.items()}
+        )
     return row_counts({n: wh.store.read(_rollup_table(n, anchor, as_of)) for n in ROLLUP_NAMES}, "rollup_name")
 
 
