@@ -166,3 +166,15 @@ def test_text_numbers(spark):
 
     df = spark.createDataFrame([(" 8",), ("10 ",), ("7.0",), ("07",), ("",), ("n/a",), ("7.5",), (None,)], "t string")
     assert [r.n for r in df.select(whole_number(F.col("t")).alias("n")).collect()] == [8, 10, 7, 7, None, None, None, None]
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from verdant.operators.skew import join_splitting_hot_keys
+
+    # Made-up facts where key 1 holds most rows and key 9 has no match.
+    facts = spark.createDataFrame([(i, 1 if i % 3 else (i % 7) + 2) for i in range(300)] + [(1000, 9), (1001, None)], "id long, k long")
+    dim = spark.createDataFrame([(k, f"v{k}") for k in range(1, 8)], "dk long, v string")
+    for how in ("left", "inner"):
+        got = join_splitting_hot_keys(facts, dim, "k", "dk", how, max_hot_keys=10).select("id", "k", "v")
+        want = facts.join(dim, facts["k"] == dim["dk"], how).select("id", "k", "v")
+        assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)

@@ -6,6 +6,10 @@ very busy accounts are handled by adaptive skew-join splitting, which breaks
 the oversized partition of the many side into several tasks (the one side
 holds a single row per key, so replicating it is cheap). Ids are joined as
 numbers and cast to text only in the output.
+
+Joins to users split the very busy accounts away from the shuffle: their rows
+join a broadcast of just those accounts (see ``verdant.operators.skew``), and
+adaptive skew-join splitting stays on as a second line of defence.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdant.operators.lookups import small_side
+from verdant.operators.skew import join_splitting_hot_keys
 
 MART_NAMES = ("mart_orders", "mart_orders_no_preagg", "mart_baskets", "mart_support_requests", "mart_users")
 
@@ -22,7 +27,7 @@ def _text(col: str, alias: str | None = None):
     return F.col(col).cast("string").alias(alias or col)
 
 
-def mart_orders(orders: DataFrame, users: DataFrame, partners: DataFrame) -> DataFrame:
+def mart_orders(orders: DataFrame, users: DataFrame, partners: DataFrame, hot_users: DataFrame | None = None) -> DataFrame:
     """One row per order with partner details, buyer details and shipping city and country."""
     sellers = small_side(partners.select("partner_id", "partner_name", "partner_commission"))
     buyers = users.select(
@@ -33,7 +38,7 @@ def mart_orders(orders: DataFrame, users: DataFrame, partners: DataFrame) -> Dat
         F.get_json_object("shipping_address", "$.city").alias("shipping_city"),
         F.get_json_object("shipping_address", "$.country").alias("shipping_country"),
     )
-    joined = orders.join(sellers, "partner_id", "left").join(buyers, orders["user_id"] == buyers["_uid"], "left")
+    joined = join_splitting_hot_keys(orders.join(sellers, "partner_id", "left"), buyers, "user_id", "_uid", "left", hot_users)
     return joined.select(
         _text("order_id"),
         "order_date",
@@ -88,18 +93,19 @@ def mart_baskets(baskets: DataFrame, products: DataFrame, orders: DataFrame, par
     )
 
 
-def mart_support_requests(requests: DataFrame, orders: DataFrame, partners: DataFrame, users: DataFrame) -> DataFrame:
+def mart_support_requests(
+    requests: DataFrame, orders: DataFrame, partners: DataFrame, users: DataFrame, hot_users: DataFrame | None = None
+) -> DataFrame:
     """One row per ticket with its order's money, referrer, partner and buyer."""
     sellers = small_side(partners.select(F.col("partner_id").alias("_pid"), "partner_name", "partner_commission"))
     order_side = orders.select(
         F.col("order_id").alias("_oid"), "order_date", "basket_total", "profit", "referrer", "partner_id", "user_id"
     )
     buyers = users.select(F.col("user_id").alias("_uid"), "email", "created_date", "browser")
-    joined = (
-        requests.join(order_side, requests["order_id"] == order_side["_oid"], "left")
-        .join(sellers, F.col("partner_id") == sellers["_pid"], "left")
-        .join(buyers, F.col("user_id") == buyers["_uid"], "left")
+    with_orders = requests.join(order_side, requests["order_id"] == order_side["_oid"], "left").join(
+        sellers, F.col("partner_id") == sellers["_pid"], "left"
     )
+    joined = join_splitting_hot_keys(with_orders, buyers, "user_id", "_uid", "left", hot_users)
     return joined.select(
         _text("request_id"),
         _text("order_id"),

@@ -21,6 +21,7 @@ from verdant.functions.text import whole_number
 from verdant.operators.baskets import basket_total, explode_basket, thin_unpopular_products
 from verdant.operators.lookups import is_small, lookup_map
 from verdant.operators.numbering import gap_free_ids
+from verdant.operators.skew import join_splitting_hot_keys
 from verdant.sources.raw import distinct_rows
 from verdant.sources.schemas import MONEY
 
@@ -68,11 +69,17 @@ def prepare_users(users: DataFrame) -> DataFrame:
     return accounts.select("user_id", "email", "created_date", "browser", cleaned.alias("shipping_address"))
 
 
-def orders_after_signup(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Orders whose user exists and signed up strictly before the order."""
-    signups = distinct_rows(users, ["user_id"]).select(F.col("user_id").alias("_uid"), F.col("created_date").alias("_created"))
-    cond = (orders["user_id"] == signups["_uid"]) & (signups["_created"] < orders["order_date"])
-    return orders.join(signups, cond, "left_semi")
+def orders_after_signup(orders: DataFrame, users: DataFrame, hot_users: DataFrame | None = None) -> DataFrame:
+    """Orders whose user exists and signed up strictly before the order.
+
+    The very busy accounts (``hot_users``, found here when not given) are
+    joined by broadcast, the rest by shuffle.
+    """
+    signups = distinct_rows(users.select("user_id", "created_date"), ["user_id"]).select(
+        F.col("user_id").alias("_uid"), F.col("created_date").alias("_created")
+    )
+    matched = join_splitting_hot_keys(orders, signups, "user_id", "_uid", "inner", hot_users)
+    return matched.filter(F.col("_created") < F.col("order_date")).drop("_uid", "_created")
 
 
 def before_cutoff(df: DataFrame, ts: str, cutoff) -> DataFrame:
@@ -80,18 +87,22 @@ def before_cutoff(df: DataFrame, ts: str, cutoff) -> DataFrame:
     return df.filter(F.col(ts) < ntz(cutoff))
 
 
-def surviving_orders(order_batches: DataFrame, users: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+def surviving_orders(
+    order_batches: DataFrame, users: DataFrame, cutoff=DEFAULT_CUTOFF, hot_users: DataFrame | None = None
+) -> DataFrame:
     """Distinct raw orders of both batches that pass the causal and cut-off rules."""
     rows = distinct_rows(before_cutoff(order_batches, "order_date", cutoff), ["batch", "order_id"])
-    return orders_after_signup(rows, users)
+    return orders_after_signup(rows, users, hot_users)
 
 
-def renumbered_orders(order_batches: DataFrame, users: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+def renumbered_orders(
+    order_batches: DataFrame, users: DataFrame, cutoff=DEFAULT_CUTOFF, hot_users: DataFrame | None = None
+) -> DataFrame:
     """Surviving orders with ``raw_order_id``, ``batch`` and a new gap-free ``order_id``.
 
     Numbering follows (order_date, batch, raw order id).
     """
-    kept = surviving_orders(order_batches, users, cutoff).withColumnRenamed("order_id", "raw_order_id")
+    kept = surviving_orders(order_batches, users, cutoff, hot_users).withColumnRenamed("order_id", "raw_order_id")
     return gap_free_ids(kept, ["order_date", "batch", "raw_order_id"], "order_id")
 
 
@@ -103,9 +114,10 @@ def prepare_orders(
     cutoff=DEFAULT_CUTOFF,
     thin: bool = True,
     seed: int = DEFAULT_SEED,
+    hot_users: DataFrame | None = None,
 ) -> DataFrame:
     """The orders base table (see the module docstring)."""
-    orders = renumbered_orders(order_batches, users, cutoff).withColumn(
+    orders = renumbered_orders(order_batches, users, cutoff, hot_users).withColumn(
         "partner_id", whole_number(F.col("partner_id"))
     )
     return finish_orders(orders, products, partners, thin, seed)

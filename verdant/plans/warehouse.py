@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.calendar import as_datetime
+from verdant.operators.skew import hot_keys
 from verdant.plans import marts as M
 from verdant.plans import prepare as P
 from verdant.session import scratch_path
@@ -81,9 +82,12 @@ class Warehouse:
             store.write(P.prepare_baskets(orders, raw["products"]), "baskets")
             return
 
+        # The busy accounts, found once from the raw orders and shared by every join to users.
+        hot = store.replace(hot_keys(raw["order_batches"], "user_id"), "hot_users")
+
         def orders_table():
             orders = P.prepare_orders(
-                raw["order_batches"], raw["users"], raw["products"], raw["partners"], self.cutoff, self.thin, self.seed
+                raw["order_batches"], raw["users"], raw["products"], raw["partners"], self.cutoff, self.thin, self.seed, hot
             )
             return store.replace(orders, "orders")
 
@@ -105,6 +109,10 @@ class Warehouse:
             }
         )
 
+    def _hot_users(self) -> DataFrame:
+        owner = self.unthinned if (self.thin and self.unthinned is not None) else self
+        return owner.store.read("hot_users")
+
     def _stored_base(self, name: str) -> DataFrame:
         """A base table known to be built, read without taking the lock."""
         if name not in self._own_tables():
@@ -114,9 +122,10 @@ class Warehouse:
     def build_marts(self) -> None:
         """Store the five marts from the stored base tables (built first by the callers)."""
         t = self._stored_base
+        hot = self._hot_users()
 
         def orders_marts():
-            orders_mart = self.store.replace(M.mart_orders(t("orders"), t("users"), t("partners")), "mart_orders")
+            orders_mart = self.store.replace(M.mart_orders(t("orders"), t("users"), t("partners"), hot), "mart_orders")
             self.store.write(M.mart_orders_no_preagg(orders_mart), "mart_orders_no_preagg")
 
         run_in_order(
@@ -126,7 +135,7 @@ class Warehouse:
                     M.mart_baskets(t("baskets"), t("products"), t("orders"), t("partners")), "mart_baskets"
                 ),
                 "mart_support_requests": lambda: self.store.write(
-                    M.mart_support_requests(t("support_requests"), t("orders"), t("partners"), t("users")),
+                    M.mart_support_requests(t("support_requests"), t("orders"), t("partners"), t("users"), hot),
                     "mart_support_requests",
                 ),
                 "mart_users": lambda: self.store.write(M.mart_users(t("users")), "mart_users"),
