@@ -125,17 +125,22 @@ class Warehouse:
         hot = self._hot_users()
 
         def orders_marts():
-            orders_mart = self.store.replace(M.mart_orders(t("orders"), t("users"), t("partners"), hot), "mart_orders")
+            # Sorting by time inside each file lets date filters skip row groups by their min/max statistics.
+            mart = M.mart_orders(t("orders"), t("users"), t("partners"), hot).sortWithinPartitions("order_date")
+            orders_mart = self.store.replace(mart, "mart_orders")
             self.store.write(M.mart_orders_no_preagg(orders_mart), "mart_orders_no_preagg")
 
         run_in_order(
             {
                 "mart_orders": orders_marts,
                 "mart_baskets": lambda: self.store.write(
-                    M.mart_baskets(t("baskets"), t("products"), t("orders"), t("partners")), "mart_baskets"
+                    M.mart_baskets(t("baskets"), t("products"), t("orders"), t("partners")).sortWithinPartitions("order_date"),
+                    "mart_baskets",
                 ),
                 "mart_support_requests": lambda: self.store.write(
-                    M.mart_support_requests(t("support_requests"), t("orders"), t("partners"), t("users"), hot),
+                    M.mart_support_requests(t("support_requests"), t("orders"), t("partners"), t("users"), hot).sortWithinPartitions(
+                        "request_date"
+                    ),
                     "mart_support_requests",
                 ),
                 "mart_users": lambda: self.store.write(M.mart_users(t("users")), "mart_users"),
