@@ -107,3 +107,19 @@ def weekly_signups_from_rollup(daily: DataFrame) -> DataFrame:
     return daily.groupBy(cal.week_start(F.col("day")).alias("week"), "browser").agg(
         F.sum("count_of_user_id").cast("long").alias("count_of_user_id")
     )
+
+
+def orders_monthly_from_rollup(daily: DataFrame) -> DataFrame:
+    """Monthly orders, revenue, profit and margin per partner, merged from the daily orders rollup.
+
+    Counts and sums add up across days; the margin is rebuilt from the merged
+    sums, never averaged from daily margins.
+    """
+    from verdant.functions.measures import profit_margin
+
+    merged = daily.groupBy(F.trunc(F.col("day"), "month").alias("month"), "partner_name").agg(
+        F.sum("count_of_order_id").cast("long").alias("count_of_order_id"),
+        F.sum("sum_of_basket_total").cast("decimal(28,2)").alias("sum_of_basket_total"),
+        F.sum("sum_of_profit").alias("sum_of_profit"),
+    )
+    return merged.withColumn("profit_margin", profit_margin(F.col("sum_of_profit"), F.col("sum_of_basket_total")))

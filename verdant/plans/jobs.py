@@ -272,6 +272,11 @@ def support_monthly_from_rollup(spark, raw_dir):
     )
 
 
+def orders_monthly_from_rollup(spark, raw_dir):
+    """Monthly partner revenue answered from the stored daily orders rollup instead of the mart."""
+    return R.orders_monthly_from_rollup(rollup(_wh(spark, raw_dir), "orders_partner_daily", ANCHOR, AS_OF))
+
+
 def weekly_signups_from_rollup(spark, raw_dir):
     return R.weekly_signups_from_rollup(rollup(_wh(spark, raw_dir), "users_daily_by_browser", ANCHOR, AS_OF))
 
