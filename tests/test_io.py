@@ -43,3 +43,12 @@ def test_store_reads_only_committed_versions(spark, tmp_path):
     # A folder without the commit marker (an interrupted write) is ignored.
     (tmp_path / "store" / "t" / "v=99999999999999999999-broken").mkdir()
     assert store.read("t").count() == 5
+
+
+def test_write_once_skips_a_committed_folder(spark, tmp_path):
+    from verdant.sources.tables import write_once
+
+    path = str(tmp_path / "epoch=1")
+    write_once(spark.range(3), path)
+    write_once(spark.range(10), path)
+    assert spark.read.parquet(path).count() == 3

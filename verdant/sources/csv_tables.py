@@ -47,8 +47,8 @@ def to_csv_columns(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_csv_table(df: DataFrame, path: str, quote_all: bool = False) -> None:
-    """Write a header row and the rows, replacing the folder."""
-    writer = df.write.mode("overwrite").options(**_COMMON)
+    """Write a header row and the rows into a new folder (an existing one is an error, never replaced)."""
+    writer = df.write.mode("errorifexists").options(**_COMMON)
     if quote_all:
         writer = writer.option("quoteAll", "true")
     writer.csv(path)

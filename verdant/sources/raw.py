@@ -26,8 +26,8 @@ def read_json_collection(spark: SparkSession, path: str, name: str, multi_line:
 
 
 def write_json_collection(df: DataFrame, path: str) -> None:
-    """Store a generated collection as JSON Lines, replacing the folder."""
-    df.write.mode("overwrite").json(path)
+    """Store a generated collection as JSON Lines in a new folder."""
+    df.write.mode("errorifexists").json(path)
 
 
 def distinct_rows(df: DataFrame, key: list[str]) -> DataFrame:

@@ -17,6 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 _MARKER = "_SUCCESS"
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_MARKER}")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to ``path`` unless a finished write is already there.
+
+    For outputs whose content is fixed by their name (a replayed stream
+    micro-batch gets the same rows): a replay skips the committed folder, and a
+    folder left by an interrupted attempt only holds Spark's hidden temporary
+    files, so appending completes it. Nothing is ever deleted.
+    """
+    if is_committed(df.sparkSession, path):
+        return
+    df.write.mode("append").format(fmt).save(path)
+
+
 class TableStore:
     """A folder of named tables, each replaced atomically by versioning."""
 

@@ -2,9 +2,9 @@
 
 Both jobs read Parquet files as they land, keep their progress and
 de-duplication state in a checkpoint folder, and write each micro-batch
-(epoch) to its own folder with overwrite. A micro-batch replayed after a
-failure therefore replaces its own output instead of adding to it, and a
-restart resumes from the committed offsets: nothing is lost or counted twice.
+(epoch) to its own folder exactly once. A micro-batch replayed after a failure
+finds its folder committed and writes nothing, and a restart resumes from the
+committed offsets: nothing is lost or counted twice, and nothing is deleted.
 
 State lives in the RocksDB state store when the session has not chosen one,
 so large de-duplication state spills to local disk instead of the heap.
@@ -20,6 +20,7 @@ from verdant.functions.text import whole_number
 from verdant.plans import prepare as P
 from verdant.sources import schemas
 from verdant.sources.raw import typed_request_batches
+from verdant.sources.tables import TableStore, write_once
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -83,7 +84,8 @@ def start_orders_partner_daily(
     Repeated rows are dropped with state bounded by a three-day watermark:
     rows up to three days out of time order still count in their own day.
     Each epoch stores its partial sums under ``folder/partials``; the running
-    result is the sum of all partials, rewritten to ``folder/result``.
+    result is the sum of all partials, committed as a new version of the
+    table ``result`` under ``folder`` after every epoch.
     """
     _prefer_rocksdb(spark)
     stream = read_order_stream(spark, source, files_per_trigger)
@@ -91,11 +93,12 @@ def start_orders_partner_daily(
     timed = stream.withColumn("_event_time", F.col("order_date").cast("timestamp"))
     distinct = timed.withWatermark("_event_time", LATENESS).dropDuplicatesWithinWatermark(["batch", "order_id"])
     partials_dir = f"{folder}/partials"
+    results = TableStore(spark, folder)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.drop("_event_time")
-        order_partials(batch, users, products, partners, cutoff).write.mode("overwrite").parquet(_epoch_path(partials_dir, epoch_id))
-        running_orders_partner_daily(spark.read.parquet(partials_dir)).write.mode("overwrite").parquet(f"{folder}/result")
+        write_once(order_partials(batch, users, products, partners, cutoff), _epoch_path(partials_dir, epoch_id))
+        results.write(running_orders_partner_daily(spark.read.parquet(partials_dir)), "result")
 
     writer = distinct.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -120,8 +123,8 @@ def start_ticket_ingest(
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         valid, bad = typed_request_batches(batch)
-        valid.write.mode("overwrite").parquet(_epoch_path(f"{folder}/typed", epoch_id))
-        bad.write.mode("overwrite").parquet(_epoch_path(f"{folder}/quarantine", epoch_id))
+        write_once(valid, _epoch_path(f"{folder}/typed", epoch_id))
+        write_once(bad, _epoch_path(f"{folder}/quarantine", epoch_id))
 
     writer = distinct.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
