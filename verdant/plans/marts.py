@@ -102,7 +102,7 @@ def mart_support_requests(
         F.col("order_id").alias("_oid"), "order_date", "basket_total", "profit", "referrer", "partner_id", "user_id"
     )
     buyers = users.select(F.col("user_id").alias("_uid"), "email", "created_date", "browser")
-    with_orders = requests.join(order_side, requests["order_id"] == order_side["_oid"], "left").join(
+    with_orders = join_splitting_hot_keys(requests, order_side, "order_id", "_oid", "left").join(
         sellers, F.col("partner_id") == sellers["_pid"], "left"
     )
     joined = join_splitting_hot_keys(with_orders, buyers, "user_id", "_uid", "left", hot_users)

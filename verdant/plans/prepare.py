@@ -181,10 +181,14 @@ def prepare_baskets(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def requests_after_order(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """Tickets whose (prepared) order exists and was placed strictly before the ticket."""
+    """Tickets whose (prepared) order exists and was placed strictly before the ticket.
+
+    Ticket order numbers stay in a fixed range however large the data grows,
+    so heavily ticketed orders are joined by broadcast and the rest by shuffle.
+    """
     placed = orders.select(F.col("order_id").alias("_oid"), F.col("order_date").alias("_ordered"))
-    cond = (requests["order_id"] == placed["_oid"]) & (placed["_ordered"] < requests["request_date"])
-    return requests.join(placed, cond, "left_semi")
+    matched = join_splitting_hot_keys(requests, placed, "order_id", "_oid", "inner")
+    return matched.filter(F.col("_ordered") < F.col("request_date")).drop("_oid", "_ordered")
 
 
 def prepare_support_requests(request_batches: DataFrame, orders: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
