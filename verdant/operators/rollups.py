@@ -123,3 +123,12 @@ def orders_monthly_from_rollup(daily: DataFrame) -> DataFrame:
         F.sum("sum_of_profit").alias("sum_of_profit"),
     )
     return merged.withColumn("profit_margin", profit_margin(F.col("sum_of_profit"), F.col("sum_of_basket_total")))
+
+
+def baskets_monthly_from_rollup(daily: DataFrame) -> DataFrame:
+    """Monthly units, item profit and per-item order-total sums per product and partner, merged from the daily rollup."""
+    return daily.groupBy(F.trunc(F.col("day"), "month").alias("month"), "product_name", "partner_name").agg(
+        F.sum("count_of_product_name").cast("long").alias("count_of_product_name"),
+        F.sum("sum_of_item_profit").alias("sum_of_item_profit"),
+        F.sum("sum_of_basket_total").cast("decimal(28,2)").alias("sum_of_basket_total"),
+    )

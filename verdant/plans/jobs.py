@@ -277,6 +277,11 @@ def orders_monthly_from_rollup(spark, raw_dir):
     return R.orders_monthly_from_rollup(rollup(_wh(spark, raw_dir), "orders_partner_daily", ANCHOR, AS_OF))
 
 
+def baskets_monthly_from_rollup(spark, raw_dir):
+    """Monthly basket measures per product and partner answered from the stored daily basket rollup."""
+    return R.baskets_monthly_from_rollup(rollup(_wh(spark, raw_dir), "baskets_product_partner_daily", ANCHOR, AS_OF))
+
+
 def weekly_signups_from_rollup(spark, raw_dir):
     return R.weekly_signups_from_rollup(rollup(_wh(spark, raw_dir), "users_daily_by_browser", ANCHOR, AS_OF))
 
