@@ -178,3 +178,18 @@ def test_hot_key_split_join_equals_plain_join(spark):
         got = join_splitting_hot_keys(facts, dim, "k", "dk", how, max_hot_keys=10).select("id", "k", "v")
         want = facts.join(dim, facts["k"] == dim["dk"], how).select("id", "k", "v")
         assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_row_helpers(spark):
+    from verdant.operators.rows import append_batches, first_row_per_key, sort_by_time
+
+    # Made-up batches: the second lacks the rating column and repeats id 1.
+    a = spark.createDataFrame([(1, "x", "5"), (2, "y", "7")], "request_id long, reason string, feedback_rating string")
+    b = spark.createDataFrame([(1, "z")], "request_id long, reason string")
+    both = append_batches(a, b).orderBy("batch", "request_id").collect()
+    assert [(r.request_id, r.batch, r.feedback_rating) for r in both] == [(1, 1, "5"), (2, 1, "7"), (1, 2, None)]
+    items = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (2, 5, "e"), (1, 2, "b")], "order_id long, item long, sku string")
+    first = first_row_per_key(items, "order_id", "item").orderBy("order_id").collect()
+    assert [(r.order_id, r.item, r.sku) for r in first] == [(1, 1, "a"), (2, 5, "e")]
+    times = spark.createDataFrame([(2, dt.datetime(2025, 1, 2)), (1, dt.datetime(2025, 1, 2)), (3, dt.datetime(2025, 1, 1))], "id long, ts timestamp_ntz")
+    assert [r.id for r in sort_by_time(times, "ts", "id").collect()] == [3, 1, 2]
