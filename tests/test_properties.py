@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from verdant.plans import checks, jobs
+from verdant.plans import jobs
 from verdant.plans import prepare as P
 from verdant.sources.raw import read_raw_tables
 
@@ -49,7 +49,9 @@ def test_orders_do_not_depend_on_partitioning(spark, small_dir):
 
 
 def test_thinning_only_removes_unpopular_first_copies(spark, small_dir):
-    plain = {r.order_id: r.ordered_product_skus for r in jobs.prepared_basket_items.__globals__["_wh"](spark, small_dir).base("orders").collect()}
+    from verdant.plans.warehouse import warehouse_for
+
+    plain = {r.order_id: r.ordered_product_skus for r in warehouse_for(spark, small_dir).base("orders").collect()}
     thinned = {r.order_id: r.ordered_product_skus for r in jobs.thin_unpopular_products(spark, small_dir).collect()}
     assert plain.keys() == thinned.keys()
     changed = 0

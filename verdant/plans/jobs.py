@@ -20,7 +20,7 @@ from verdant.plans import checks
 from verdant.plans import generate as G
 from verdant.plans import prepare as P
 from verdant.plans import reports as rep
-from verdant.plans.warehouse import ROLLUP_NAMES, refresh_daily_rollups as _refresh_rollups, rollup, warehouse_for
+from verdant.plans.warehouse import refresh_daily_rollups as _refresh_rollups, rollup, warehouse_for
 from verdant.session import scratch_path
 from verdant.sources import csv_tables
 from verdant.sources.raw import read_raw_tables, typed_order_batches, typed_request_batches, typed_users
@@ -371,8 +371,6 @@ def load_base_tables_csv(spark, raw_dir):
     return csv_tables.load_base_tables_csv(spark, folder, tables, store)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["ROLLUP_NAMES"]
-
 
 # --- generation ----------------------------------------------------------------------------
 # Sizes follow the given tables: the number of accounts and of orders and

@@ -136,10 +136,6 @@ def approx_daily_customers(mart_orders: DataFrame, anchor=DEFAULT_ANCHOR, as_of=
     return out.select("day", "orders", F.least(F.col("_est"), F.col("orders")).cast("long").alias("approx_customers"))
 
 
-def _order_money(df: DataFrame) -> dict:
-    return _pick(orders_metrics(), ["count_of_order_id", "sum_of_basket_total"])
-
-
 def partner_period_scorecard(
     mart_orders: DataFrame, date_range: str = "last 30 days", anchor=DEFAULT_ANCHOR, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
