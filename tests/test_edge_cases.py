@@ -193,3 +193,16 @@ def test_row_helpers(spark):
     assert [(r.order_id, r.item, r.sku) for r in first] == [(1, 1, "a"), (2, 5, "e")]
     times = spark.createDataFrame([(2, dt.datetime(2025, 1, 2)), (1, dt.datetime(2025, 1, 2)), (3, dt.datetime(2025, 1, 1))], "id long, ts timestamp_ntz")
     assert [r.id for r in sort_by_time(times, "ts", "id").collect()] == [3, 1, 2]
+
+
+def test_exact_median_interpolates_and_spans_partitions(spark):
+    from verdant.operators.metrics import ExactMedian, metric_query
+
+    # Made-up groups: an even count, an odd count, a group of NULLs and a NULL group key.
+    rows = [("a", 10.0), ("a", 10.0), ("a", 20.0), ("a", 30.0), ("b", 5.0), ("b", 1.0), ("b", 3.0), ("c", None), (None, 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    out = {r.g: r.m for r in metric_query(df, ["g"], {"m": ExactMedian("v")}).collect()}
+    assert out == {"a": 15.0, "b": 3.0, "c": None, None: 7.0}
+    # A permutation of 0..996 (997 is prime), spread over several range partitions.
+    many = spark.range(0, 997).select(F.lit("x").alias("g"), (F.col("id") * 7 % 997).cast("double").alias("v"))
+    assert metric_query(many, ["g"], {"m": ExactMedian("v")}).collect()[0].m == 498.0

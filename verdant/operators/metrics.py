@@ -1,8 +1,9 @@
 """Named metrics of each mart and a metric query: filter, group and aggregate.
 
-A metric is either an aggregate ``Column`` or a :class:`KeyedSum`, which adds
-a value once per distinct key (revenue once per order even when rows repeat
-an order). Keyed sums are pre-aggregated at (dimensions, key) grain, summed,
+A metric is an aggregate ``Column``, a :class:`KeyedSum`, which adds a value
+once per distinct key (revenue once per order even when rows repeat an
+order), or an :class:`ExactMedian`, computed without gathering a group in one
+task. Keyed sums are pre-aggregated at (dimensions, key) grain, summed,
 and joined back to the other metrics on the dimensions with NULL-safe
 equality, so NULL groups survive. Both sides of that join hold one row per
 group.
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdant.functions.measures import profit_margin, safe_ratio
+from verdant.operators.numbering import gap_free_ids
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,13 @@ class KeyedSum:
     key: str
 
 
+@dataclass(frozen=True)
+class ExactMedian:
+    """Exact median of the non-NULL ``value``s of each group, the two middle values averaged."""
+
+    value: str
+
+
 def avg_double(col: str) -> Column:
     """Mean as a double; decimals are averaged exactly before the cast."""
     return F.avg(col).cast("double")
@@ -41,7 +50,7 @@ def orders_metrics() -> dict[str, Column | KeyedSum]:
         "average_of_basket_total": avg_double("basket_total"),
         "sum_of_profit": F.sum("profit"),
         "avg_profit": F.avg("profit"),
-        "median_profit": F.median("profit"),
+        "median_profit": ExactMedian("profit"),
         "profit_margin": profit_margin(F.sum("profit"), F.sum("basket_total")),
         "count_distinct_user_id": F.count_distinct("user_id"),
     }
@@ -93,6 +102,25 @@ def keyed_sum(df: DataFrame, dims: list[str], spec: KeyedSum, name: str) -> Data
     return per_key.groupBy(*dims).agg(F.sum("_v").alias(name))
 
 
+def exact_median(df: DataFrame, dims: list[str], value: str, name: str) -> DataFrame:
+    """Exact per-group median without holding a group in one task.
+
+    The non-NULL values are numbered 1..N in (dims, value) order by the
+    range-partitioned numbering, so a group larger than any task spans several
+    partitions. Each group's first position and size give its one or two
+    middle positions; the values there are averaged. Groups without values
+    are absent (callers join them back as NULL).
+    """
+    rows = df.select(*dims, value).filter(F.col(value).isNotNull())
+    numbered = gap_free_ids(rows, [*dims, value], "_pos")
+    bounds = numbered.groupBy(*dims).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    lower = (F.col("_start") + F.floor((F.col("_n") - F.lit(1)) / F.lit(2))).cast("long")
+    upper = (F.col("_start") + F.floor(F.col("_n") / F.lit(2))).cast("long")
+    wanted = bounds.select(F.explode(F.array_distinct(F.array(lower, upper))).alias("_pos"))
+    middle = numbered.join(wanted, "_pos", "left_semi")
+    return middle.groupBy(*dims).agg(F.avg(value).alias(name))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, dims: list[str]) -> DataFrame:
     if not dims:
         # Two one-row results: pair them on a constant key.
@@ -108,7 +136,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, dims: list[str]) -> DataFr
 def metric_query(
     df: DataFrame,
     dims: list[str | tuple[str, Column]],
-    metrics: dict[str, Column | KeyedSum],
+    metrics: dict[str, Column | KeyedSum | ExactMedian],
     where: Column | None = None,
 ) -> DataFrame:
     """``df.filter(where).groupBy(dims).agg(metrics)``, with keyed sums handled exactly.
@@ -123,10 +151,13 @@ def metric_query(
     names = [d if isinstance(d, str) else d[0] for d in dims]
     plain = {k: v for k, v in metrics.items() if isinstance(v, Column)}
     keyed = {k: v for k, v in metrics.items() if isinstance(v, KeyedSum)}
+    medians = {k: v for k, v in metrics.items() if isinstance(v, ExactMedian)}
     if plain:
         out = rows.groupBy(*names).agg(*[v.alias(k) for k, v in plain.items()])
     else:
         out = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows")).drop("_rows")
     for k, spec in keyed.items():
         out = null_safe_join(out, keyed_sum(rows, names, spec, k), names)
+    for k, spec in medians.items():
+        out = null_safe_join(out, exact_median(rows, names, spec.value, k), names)
     return out.select(*names, *metrics.keys())
