@@ -16,6 +16,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,12 @@ class WordTokenizer:
             return b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a worker process runs, so that it knows the words of earlier ones."""
+    return WordTokenizer(definition)
+
+
 def best_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
     """How many pieces of each length to take so that their sum comes closest to ``capacity`` from below.
 
@@ -194,7 +201,7 @@ def pack_documents(
         return pa.RecordBatch.from_arrays(columns, names=names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(definition.value)
+        encoder = word_tokenizer(definition.value)
         packer = SequencePacker(capacity, TaskContext.get().partitionId() << 33)
         rows: list[tuple] = []
         held, kind = 0, pa.int64()
