@@ -130,7 +130,7 @@ def learn_languages(texts: pa.Array, label: np.ndarray, labels: int, steps: int
 def identify_languages(docs: DataFrame, labelled: DataFrame, lang_col: str = "lang", per_label: int = 600) -> DataFrame:
     """The language of each document: ``lang_pred``, its ``score`` and the ``shares`` of all languages in its words.
 
-    ``labelled`` has doc_id and the language of documents to learn from; at most ``per_label`` of each language are
+    ``labelled`` has doc_id and the language of documents to learn from; about ``per_label`` of each language are
     used. Only the text counts. A null text, or one without letters, gives ``und``, score 0 and no shares; so does
     every text when there is nothing to learn from. Equal shares go to the language first in the alphabet. Repeated
     rows are judged alike; an empty table gives no rows.

@@ -97,7 +97,7 @@ def learn_toxicity(hashes: list[np.ndarray], label: np.ndarray, weight: np.ndarr
 def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_label: int = 4000) -> DataFrame:
     """A toxicity ``score`` from 0 to 1 for each document.
 
-    ``labels`` has doc_id and the label, 1 for toxic and 0 for clean; at most ``per_label`` documents of each are
+    ``labels`` has doc_id and the label, 1 for toxic and 0 for clean; about ``per_label`` documents of each are
     learned from. Only the text counts. Null and empty texts are scored as texts without terms. Without toxic labels
     nothing can be learned and every score is 0. Repeated rows score alike; an empty table gives no rows.
     """

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,14 +13,13 @@ def fold_is(id_col: str, folds: int, fold: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_label: int) -> tuple[DataFrame, dict]:
-    """Documents (``doc_id``, ``text``) with their ``label``, at most ``per_label`` of each, and the rows of each label.
+    """Documents (``doc_id``, ``text``) with their ``label``, about ``per_label`` of each, and the rows of each label.
 
-    The sample is the same for the same ids. Only its ids and labels, a bounded table, are sent to all tasks.
+    Only the sample's ids and labels, a bounded table, are sent to all tasks.
     """
     labels = labels.select("doc_id", F.col(label_col).alias("label")).where("label is not null")
     counts = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
+    chosen = labels.sampleBy("label", {label: min(1.0, per_label / n) for label, n in counts.items()}, seed=5)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), counts
 
 
