@@ -135,10 +135,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     same = ["n", "total", "parity"]
     copies = described.where("n > 0").groupBy(*same).agg(F.min("doc").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     copies = stored(copies, "copies")
+    # The tables joined here grow with the input, so none of them is ever broadcast.
+    copies = copies.hint("merge")
     firsts = described.select("doc", *same, "keys").join(copies, same, "left").where("first is null or first = doc")
     met = firsts.select("doc", F.explode("keys").alias("key"))
     shared = met.groupBy("key").agg(F.min("doc").alias("other"), F.max("doc").alias("last")).where("other < last").drop("last")
-    meetings = met.join(shared, "key").where("doc > other").select("doc", "other").distinct()
+    meetings = met.join(shared.hint("merge"), "key").where("doc > other").select("doc", "other").distinct()
     groups = smallest_reachable(stored(meetings, "meetings"), "doc", "other")
     links = stored(_links(docs, groups, width, percent), "links")
     reached = smallest_reachable(links, "doc", "other")
@@ -161,7 +163,7 @@ def _links(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> Data
     pairs = F.expr("transform(sequence(0, chunks - 1), x -> struct(least(x, chunk) as low, greatest(x, chunk) as high))")
     dealt = placed.select(F.col("node").alias("doc"), "root", "chunk", F.explode(pairs).alias("pair")).select("doc", "root", "chunk", "pair.low", "pair.high")
     task = ["root", "low", "high"]
-    members = docs.join(dealt, "doc").select("doc", "text", "chunk", *task)
+    members = docs.join(dealt.hint("merge"), "doc").select("doc", "text", "chunk", *task)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, ids, sets, chunks = None, [], [], []
