@@ -23,10 +23,10 @@ _FIELD = 0  # the token of a variable field
 
 
 def line_tokens(part) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a slice as 16-bit tokens, the line borders among them, each line's text and its number there."""
+    """Hashes of a slice's words, the line borders among them, each line's text and its number there."""
     words = part.words(lower=True)
     digits = np.concatenate(([0], np.cumsum((part.data >= 0x30) & (part.data <= 0x39))))
-    tokens = (words.hashes() % np.uint64(0xFFFF)).astype(np.uint16) + np.uint16(1)
+    tokens = words.hashes()
     tokens[digits[words.ends] > digits[words.starts]] = _FIELD
     breaks = np.flatnonzero(part.data == 0x0A)
     firsts = part.offsets[:-1]
@@ -66,7 +66,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
     """Take lines out of ``text`` whose template occurs in ``min_docs`` documents or more, and count them.
 
     The document with the smallest id keeps its lines; shorter lines than ``min_words`` always stay, as do lines that
-    recur within one document only. ``dropped_lines`` is added; all other columns stay as they are, and so do all
+    recur within one document only. ``dropped_lines`` is added, or replaced; all other columns stay as they are, and so do all
     rows: a document that only repeats others ends up with little text or none. Null texts stay null. Rows with one id
     are one document. An empty table gives no rows.
     """
@@ -82,7 +82,9 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
                 for k in range(_LEADING):
                     leaf = mix(leaf) + tokens[starts + k]
                 place = np.arange(len(tokens), dtype=np.uint64) - np.repeat(borders[:-1], np.diff(borders)).astype(np.uint64)
-                sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(place * np.uint64(0x10001) + tokens + np.uint64(1)))))
+                sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(mix(place + np.uint64(1)) + tokens))))
+                # One byte tells two words apart well enough where most places of a line must agree.
+                short = np.where(tokens == _FIELD, 0, tokens % np.uint64(255) + np.uint64(1)).astype(np.uint8)
                 whole = mix(sums[starts + count] - sums[starts] + leaf)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -90,7 +92,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
                         pa.array(number[long], pa.int32()),
                         pa.array(mix(leaf).view(np.int64)),
                         pa.array(whole.view(np.int64)),
-                        pa.array([tokens[a : a + n].tobytes() for a, n in zip(starts, count)], pa.binary()),
+                        pa.array([short[a : a + n].tobytes() for a, n in zip(starts, count)], pa.binary()),
                     ],
                     names=["doc", "line", "leaf", "whole", "tokens"],
                 )
@@ -107,7 +109,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
         now, rows = None, []
 
         def templates() -> pa.RecordBatch:
-            found = find_templates(np.stack([np.frombuffer(r[4], dtype=np.uint16) for r in rows])) if rows else []
+            found = find_templates(np.stack([np.frombuffer(r[4], dtype=np.uint8) for r in rows])) if rows else []
             docs_of, first_of = {}, {}
             for row, t in zip(rows, found):
                 docs_of[t] = docs_of.get(t, 0) + row[2]
@@ -126,6 +128,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
     ordered = variants.select("leaf", "whole", "docs", "doc", "tokens").repartition("leaf").sortWithinPartitions("leaf", F.desc("docs"), "whole")
     templates = ordered.mapInArrow(group, "whole long, keeper long")
     drops = recurring.join(templates, "whole").where("doc != keeper").groupBy("doc").agg(F.collect_set("line").alias("_drop"))
-    joined = docs.join(drops.withColumnRenamed("doc", "_doc"), F.col(id_col) == F.col("_doc"), "left")
-    rest = F.expr(f"array_join(filter(split(`{text_col}`, '\\n'), (x, i) -> not array_contains(_drop, i)), '\\n')")
-    return joined.withColumn(text_col, F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(rest)).withColumn("dropped_lines", F.coalesce(F.size("_drop"), F.lit(0))).drop("_doc", "_drop")
+    joined = docs.select(F.col(id_col).cast("long").alias("doc"), F.struct("*").alias("row")).join(drops, "doc", "left")
+    text = F.col("row")[text_col]
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_drop", i)), "\n")
+    columns = {c: F.col("row")[c] for c in docs.columns} | {text_col: F.when(F.col("_drop").isNull(), text).otherwise(rest), "dropped_lines": F.coalesce(F.size("_drop"), F.lit(0))}
+    return joined.select(*(column.alias(name) for name, column in columns.items()))

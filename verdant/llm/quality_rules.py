@@ -76,7 +76,7 @@ def apply_quality_rules(docs: DataFrame, rules: dict[str, str] | None = None, te
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated runs. ``kept``: neither that nor any rule.
     The order of the rules comes from a sample of about ``sample_rows`` documents and doesn't change the result.
-    Null and empty texts fail. Repeated rows are judged alike; an empty table gives no rows.
+    Null and empty texts fail. Columns that have a name used here are replaced. Repeated rows are judged alike; an empty table gives no rows.
     """
     rules = RULES if rules is None else rules
     rows = docs.count()
