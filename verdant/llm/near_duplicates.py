@@ -137,10 +137,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     copies = stored(copies, "copies")
     # The tables joined here grow with the input, so none of them is ever broadcast.
     copies = copies.hint("merge")
-    firsts = described.select("doc", *same, "keys").join(copies, same, "left").where("first is null or first = doc")
-    met = firsts.select("doc", F.explode("keys").alias("key"))
-    shared = met.groupBy("key").agg(F.min("doc").alias("other"), F.max("doc").alias("last")).where("other < last").drop("last")
-    meetings = met.join(shared.hint("merge"), "key").where("doc > other").select("doc", "other").distinct()
+    firsts = stored(described.select("doc", *same).join(copies, same).select("doc", "first").where("doc > first"), "repeats").hint("merge")
+    # Dealt out by key once: both the smallest document under a key and those that meet it come from the same exchange.
+    met = described.select("doc", F.explode("keys").alias("key")).repartition("key")
+    smallest = met.groupBy("key").agg(F.min("doc").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
+    meetings = met.join(smallest.hint("merge"), "key").where("doc > other").select("doc", "other").distinct()
+    for end in ("doc", "other"):  # a copy's meetings are those of its set
+        meetings = meetings.join(firsts.withColumnRenamed("doc", end), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
+    meetings = meetings.where("doc != other").distinct()
     groups = smallest_reachable(stored(meetings, "meetings"), "doc", "other")
     links = stored(_links(docs, groups, width, percent), "links")
     reached = smallest_reachable(links, "doc", "other")
