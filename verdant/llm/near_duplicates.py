@@ -4,7 +4,8 @@ A document is the set of its shingles. Each shingle flips one bit of a sketch, s
 differ are at most the shingles in which the sets differ. Sets that are similar enough, of sizes in one band, differ
 in at most ``d`` shingles. Cut into ``d + 1`` blocks, their sketches must then agree in at least one block, and the
 documents meet under that block's key. Documents that meet, directly or through others, are compared in groups:
-sketches first, then the sets themselves. Large groups are dealt out in pairs of chunks.
+sketches first, then the sets themselves. Blocks with very few shingles make documents meet that share a common phrase
+and nothing else, so each of their keys is a group of its own. Large groups are dealt out in pairs of chunks.
 
 Copies with equal sets are represented by the smallest id from the start, so thousands of copies cost no more than
 their rows.
@@ -25,6 +26,7 @@ from verdant.llm.texts import mix, shingle_sets, text_slices
 
 _BAND_RATIO = 1.5
 _FEW_BLOCKS = 24
+_FEW_SHINGLES = 2
 _CHUNK = 512
 
 
@@ -44,10 +46,12 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     An empty block says nothing. Sets that agree in empty blocks only differ by exactly one shingle in nearly every
     other block, so a set with an empty block among few also gets the keys of its blocks without any one shingle.
+
+    Keys of blocks with few shingles are odd: sets without anything else in common may share them.
     """
     n = len(shingles)
     band = int(np.searchsorted(_BANDS, n, "right")) - 1
-    out = []
+    strong, weak = [], []
     for b in (band, band + 1):
         if b > band and 100 * n < percent * _BANDS[b]:
             continue
@@ -56,13 +60,15 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
         parity = np.bitwise_xor.reduceat(shingles, starts)
         place = mix(block[starts] + np.uint64(b << 40))
-        out.append(mix(parity ^ place))
+        sizes = np.diff(np.append(starts, n))
+        strong.append(mix(parity ^ place)[sizes > _FEW_SHINGLES])
+        weak.append(mix(parity ^ place)[sizes <= _FEW_SHINGLES])
         if len(starts) < blocks <= _FEW_BLOCKS:
-            sizes = np.diff(np.append(starts, n))
             of = np.repeat(np.arange(len(starts)), sizes)
-            out.append(mix(parity[sizes > 1] ^ place[sizes > 1] ^ np.uint64(b + 1)))
-            out.append(mix((parity[of] ^ shingles ^ place[of] ^ np.uint64(b + 1))[sizes[of] > 2]))
-    return np.unique(np.concatenate(out))
+            weak.append(mix(parity[sizes > 1] ^ place[sizes > 1] ^ np.uint64(b + 1)))
+            weak.append(mix((parity[of] ^ shingles ^ place[of] ^ np.uint64(b + 1))[sizes[of] > 2]))
+    one = np.uint64(1)
+    return np.unique(np.concatenate([np.concatenate(strong) & ~one, np.concatenate(weak) | one]))
 
 
 def _sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -137,16 +143,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     copies = stored(copies, "copies")
     # The tables joined here grow with the input, so none of them is ever broadcast.
     copies = copies.hint("merge")
-    firsts = stored(described.select("doc", *same).join(copies, same).select("doc", "first").where("doc > first"), "repeats").hint("merge")
+    repeats = stored(described.select("doc", *same).join(copies, same).select("doc", "first").where("doc > first"), "repeats").hint("merge")
     # Dealt out by key once: both the smallest document under a key and those that meet it come from the same exchange.
     met = described.select("doc", F.explode("keys").alias("key")).repartition("key")
     smallest = met.groupBy("key").agg(F.min("doc").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    meetings = met.join(smallest.hint("merge"), "key").where("doc > other").select("doc", "other").distinct()
-    for end in ("doc", "other"):  # a copy's meetings are those of its set
-        meetings = meetings.join(firsts.withColumnRenamed("doc", end), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
-    meetings = meetings.where("doc != other").distinct()
-    groups = smallest_reachable(stored(meetings, "meetings"), "doc", "other")
-    links = stored(_links(docs, groups, width, percent), "links")
+    odd = F.when(F.col("key") % 2 != 0, F.col("key")).alias("key")
+    meetings = stored(met.join(smallest.hint("merge"), "key").select("doc", "other", odd).where("key is not null or doc > other").distinct(), "meetings")
+
+    def of_sets(df: DataFrame, *ends: str) -> DataFrame:
+        """A copy's meetings are those of its set."""
+        for end in ends:
+            df = df.join(repeats.withColumnRenamed("doc", end), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
+        return df.distinct()
+
+    groups = smallest_reachable(of_sets(meetings.where("key is null").select("doc", "other"), "doc", "other"), "doc", "other")
+    # Under an odd key, only documents of different groups are still to be compared.
+    by_key = of_sets(meetings.where("key is not null").select("doc", "key"), "doc").withColumnRenamed("doc", "node").join(groups.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    unsettled = by_key.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key")
+    more = by_key.join(unsettled, "key").select("node", F.col("key").alias("root"))
+    links = stored(_links(docs, groups.unionByName(more), width, percent), "links")
     reached = smallest_reachable(links, "doc", "other")
 
     first = F.coalesce("first", "doc")
