@@ -45,10 +45,12 @@ def test_store_reads_only_committed_versions(spark, tmp_path):
     assert store.read("t").count() == 5
 
 
-def test_write_once_skips_a_committed_folder(spark, tmp_path):
-    from verdant.sources.tables import write_once
-
-    path = str(tmp_path / "epoch=1")
-    write_once(spark.range(3), path)
-    write_once(spark.range(10), path)
-    assert spark.read.parquet(path).count() == 3
+def test_write_once_ignores_interrupted_writes_and_skips_committed_ones(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    spark.range(10).write.parquet(f"{tmp_path}/epoch-1/v=1-stopped")
+    (tmp_path / "epoch-1" / "v=1-stopped" / "_SUCCESS").unlink()  # part files without the marker, as a stop leaves them
+    for _ in range(2):
+        store.write_once(spark.range(3), "epoch-1")
+    store.write_once(spark.range(3, 5), "epoch-2")
+    assert store.names() == ["epoch-1", "epoch-2"]
+    assert sorted(r.id for r in store.read_all().collect()) == [0, 1, 2, 3, 4]

@@ -56,3 +56,17 @@ def test_orders_stream_counts_each_order_once(spark, small_dir, tmp_path):
     )
     a, b = bag_difference([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert not a and not b
+
+
+def test_orders_stream_is_complete_whatever_the_order_of_files(spark, small_dir, tmp_path):
+    raw = read_raw_tables(spark, small_dir)
+    orders = raw["order_batches"]
+    source, folder = str(tmp_path / "orders"), str(tmp_path / "daily")
+    split = F.lit("2026-01-01").cast("timestamp_ntz")
+    for part in range(4):  # batch after batch, later times first
+        rows = orders.filter((F.col("batch") == part // 2 + 1) & ((F.col("order_date") >= split) == (part % 2 == 0)))
+        _write(rows, source, f"part{part}")
+        if part != 1:
+            S.start_orders_partner_daily(spark, f"{source}/*/*.parquet", raw["users"], raw["products"], raw["partners"], folder, files_per_trigger=1).awaitTermination()
+    got = S.orders_partner_daily_result(spark, folder).agg(F.sum("count_of_order_id")).first()[0]
+    assert got == P.prepare_orders(orders, raw["users"], raw["products"], raw["partners"], P.DEFAULT_CUTOFF, thin=False).count()

@@ -17,27 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 _MARKER = "_SUCCESS"
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_MARKER}")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
-
-
-def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path`` unless a finished write is already there.
-
-    For outputs whose content is fixed by their name (a replayed stream
-    micro-batch gets the same rows): a replay skips the committed folder, and a
-    folder left by an interrupted attempt only holds Spark's hidden temporary
-    files, so appending completes it. Nothing is ever deleted.
-    """
-    if is_committed(df.sparkSession, path):
-        return
-    df.write.mode("append").format(fmt).save(path)
-
-
 class TableStore:
     """A folder of named tables, each replaced atomically by versioning."""
 
@@ -68,6 +47,25 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
+    def version(self, name: str) -> str:
+        """The newest committed version, '' without one; later writes compare as larger, in any store."""
+        return max(self.versions(name), default="")
+
+    def names(self) -> list[str]:
+        """Tables that have a committed version."""
+        fs, jpath = self._fs(self.root)
+        found = [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+        return sorted(name for name in found if self.exists(name))
+
+    def write_once(self, df: DataFrame, name: str) -> None:
+        """Write a table whose content is fixed by its name, such as a replayed micro-batch, unless it is there."""
+        if not self.exists(name):
+            self.write(df, name)
+
+    def read_all(self) -> DataFrame:
+        """The rows of all tables, which must have equal columns."""
+        return self.spark.read.parquet(*(self.location(name) for name in self.names()))
+
     def location(self, name: str) -> str:
         found = self.versions(name)
         if not found:

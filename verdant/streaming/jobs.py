@@ -2,8 +2,8 @@
 
 Both jobs read Parquet files as they land, keep their progress and
 de-duplication state in a checkpoint folder, and write each micro-batch
-(epoch) to its own folder exactly once. A micro-batch replayed after a failure
-finds its folder committed and writes nothing, and a restart resumes from the
+(epoch) to its own table exactly once. An interrupted write leaves no committed
+version; a micro-batch replayed after a success finds one and writes nothing, and a restart resumes from the
 committed offsets: nothing is lost or counted twice, and nothing is deleted.
 
 State lives in the RocksDB state store when the session has not chosen one,
@@ -20,11 +20,10 @@ from verdant.functions.text import whole_number
 from verdant.plans import prepare as P
 from verdant.sources import schemas
 from verdant.sources.raw import typed_request_batches
-from verdant.sources.tables import TableStore, write_once
+from verdant.sources.tables import TableStore
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-LATENESS = "3 days"
 
 
 def _prefer_rocksdb(spark: SparkSession) -> None:
@@ -47,8 +46,8 @@ def read_ticket_stream(spark: SparkSession, source: str, files_per_trigger: int
     return reader.parquet(source)
 
 
-def _epoch_path(folder: str, epoch_id: int) -> str:
-    return f"{folder}/epoch={epoch_id:012d}"
+def _epoch(epoch_id: int) -> str:
+    return f"epoch-{epoch_id:012d}"
 
 
 def order_partials(batch: DataFrame, users: DataFrame, products: DataFrame, partners: DataFrame, cutoff) -> DataFrame:
@@ -81,24 +80,27 @@ def start_orders_partner_daily(
 ) -> StreamingQuery:
     """Keep daily order counts and revenue per partner current as raw order files arrive.
 
-    Repeated rows are dropped with state bounded by a three-day watermark:
-    rows up to three days out of time order still count in their own day.
-    Each epoch stores its partial sums under ``folder/partials``; the running
-    result is the sum of all partials, committed as a new version of the
-    table ``result`` under ``folder`` after every epoch.
+    Every order counts in its own day however late it comes: the checkpointed
+    state holds each (batch, order_id) seen, so it grows with the distinct
+    orders. Each epoch adds its sums to the result of the one before and
+    commits that as a table of its own under ``folder/results``; a replayed
+    epoch finds its table there and adds nothing.
     """
     _prefer_rocksdb(spark)
-    stream = read_order_stream(spark, source, files_per_trigger)
-    # Watermarks need a zoned timestamp; the zone only shifts every row alike.
-    timed = stream.withColumn("_event_time", F.col("order_date").cast("timestamp"))
-    distinct = timed.withWatermark("_event_time", LATENESS).dropDuplicatesWithinWatermark(["batch", "order_id"])
-    partials_dir = f"{folder}/partials"
-    results = TableStore(spark, folder)
+    distinct = read_order_stream(spark, source, files_per_trigger).dropDuplicates(["batch", "order_id"])
+    results = TableStore(spark, f"{folder}/results")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.drop("_event_time")
-        write_once(order_partials(batch, users, products, partners, cutoff), _epoch_path(partials_dir, epoch_id))
-        results.write(running_orders_partner_daily(spark.read.parquet(partials_dir)), "result")
+        name = _epoch(epoch_id)
+        if results.exists(name):
+            return
+        batch = batch.persist()  # used more than once, and costly to take from the state again
+        sums = order_partials(batch, users, products, partners, cutoff)
+        before = [n for n in results.names() if n < name]
+        if before:
+            sums = sums.unionByName(results.read(before[-1]))
+        results.write(running_orders_partner_daily(sums), name)
+        batch.unpersist()
 
     writer = distinct.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -106,8 +108,9 @@ def start_orders_partner_daily(
 
 
 def orders_partner_daily_result(spark: SparkSession, folder: str) -> DataFrame:
-    """The running result computed from every committed epoch."""
-    return running_orders_partner_daily(spark.read.parquet(f"{folder}/partials"))
+    """The running result after the last committed epoch."""
+    results = TableStore(spark, f"{folder}/results")
+    return results.read(results.names()[-1])
 
 
 def start_ticket_ingest(
@@ -122,9 +125,11 @@ def start_ticket_ingest(
     distinct = read_ticket_stream(spark, source, files_per_trigger).dropDuplicates(["batch", "request_id"])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
         valid, bad = typed_request_batches(batch)
-        write_once(valid, _epoch_path(f"{folder}/typed", epoch_id))
-        write_once(bad, _epoch_path(f"{folder}/quarantine", epoch_id))
+        TableStore(spark, f"{folder}/typed").write_once(valid, _epoch(epoch_id))
+        TableStore(spark, f"{folder}/quarantine").write_once(bad, _epoch(epoch_id))
+        batch.unpersist()
 
     writer = distinct.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -133,8 +138,8 @@ def start_ticket_ingest(
 
 def ingested_tickets(spark: SparkSession, folder: str) -> DataFrame:
     cols = [f.name for f in schemas.RAW_REQUEST_BATCHES.fields]
-    return spark.read.parquet(f"{folder}/typed").select(*cols)
+    return TableStore(spark, f"{folder}/typed").read_all().select(*cols)
 
 
 def quarantined_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/quarantine")
+    return TableStore(spark, f"{folder}/quarantine").read_all()
