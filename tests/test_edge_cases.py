@@ -206,3 +206,18 @@ def test_exact_median_interpolates_and_spans_partitions(spark):
     # A permutation of 0..996 (997 is prime), spread over several range partitions.
     many = spark.range(0, 997).select(F.lit("x").alias("g"), (F.col("id") * 7 % 997).cast("double").alias("v"))
     assert metric_query(many, ["g"], {"m": ExactMedian("v")}).collect()[0].m == 498.0
+
+
+def test_whole_numbers_from_text(spark):
+    from verdant.functions.text import whole_number
+
+    texts = [" 8", "07", "7.0", "-3", "12345678901234567890", "7.00000000001", "7.5", "n/a", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(whole_number(F.col("t")).alias("n")).collect()
+    assert [r.n for r in rows] == [8, 7, 7, -3, None, None, None, None, None, None]
+
+
+def test_averages_keep_double_precision(spark):
+    from verdant.operators.metrics import avg_double
+
+    money = spark.createDataFrame([("10.00",), ("10.00",), ("11.00",)], "v string").select(F.col("v").cast("decimal(18,2)").alias("v"))
+    assert money.agg(avg_double("v")).first()[0] == 31 / 3

@@ -36,8 +36,8 @@ class ExactMedian:
 
 
 def avg_double(col: str) -> Column:
-    """Mean as a double; decimals are averaged exactly before the cast."""
-    return F.avg(col).cast("double")
+    """Mean as a double; decimals are summed exactly before the division."""
+    return F.sum(col).cast("double") / F.nullif(F.count(col), F.lit(0))
 
 
 def orders_metrics() -> dict[str, Column | KeyedSum]:

@@ -42,9 +42,11 @@ def join_splitting_hot_keys(
     (column ``_hot``, at most ``max_hot_keys`` rows), for example the busy
     accounts found once for several joins; it only decides which rows avoid the
     shuffle, so the result has the same rows as the plain join whatever it holds.
+    A larger set is refused.
     """
-    keys = hot if hot is not None else hot_keys(facts, fact_key, max_hot_keys)
-    hot = F.broadcast(keys.limit(max_hot_keys))
+    if hot is not None and hot.limit(max_hot_keys + 1).count() > max_hot_keys:
+        raise ValueError(f"more than {max_hot_keys} hot keys were given")
+    hot = F.broadcast(hot if hot is not None else hot_keys(facts, fact_key, max_hot_keys))
     hot_facts = facts.join(hot, facts[fact_key] == hot["_hot"], "left_semi")
     cold_facts = facts.join(hot, facts[fact_key] == hot["_hot"], "left_anti")
     hot_dim = F.broadcast(dim.join(hot, dim[dim_key] == hot["_hot"], "left_semi"))

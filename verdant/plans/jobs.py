@@ -373,17 +373,7 @@ def load_base_tables_csv(spark, raw_dir):
 
 
 # --- generation ----------------------------------------------------------------------------
-# Sizes follow the given tables: the number of accounts and of orders and
-# tickets per batch, so the generated volume grows with them.
-
-
-def _distinct_users(raw) -> int:
-    return raw["users"].select("user_id").distinct().count()
-
-
-def _batch_rows(df: DataFrame, key: str) -> int:
-    """Distinct ids in the first batch."""
-    return df.filter(F.col("batch") == 1).select(key).distinct().count()
+# Sizes are parameters. By default they follow the row counts of the given tables, so the volume grows with them.
 
 
 def generate_catalogues(spark, raw_dir):
@@ -396,30 +386,56 @@ def generate_catalogues(spark, raw_dir):
     return spark.read.schema(products.schema).json(f"{folder}/products")
 
 
-def generate_users(spark, raw_dir):
-    raw = read_raw_tables(spark, raw_dir)
-    return G.generate_users(spark, _distinct_users(raw), AS_OF - G_HISTORY, 42)
+def generate_users(spark, raw_dir, accounts: int | None = None):
+    accounts = accounts or read_raw_tables(spark, raw_dir)["users"].count()
+    return G.generate_users(spark, accounts, AS_OF - G_HISTORY, 42)
 
 
-def generate_orders(spark, raw_dir):
-    raw = read_raw_tables(spark, raw_dir)
-    n = _batch_rows(raw["order_batches"], "order_id")
-    return G.generate_orders(spark, n, max(2, _distinct_users(raw)), AS_OF - G_HISTORY, 42)
+def generate_orders(spark, raw_dir, orders: int | None = None):
+    """One batch of orders, three for each account."""
+    orders = orders or read_raw_tables(spark, raw_dir)["order_batches"].count() // 2
+    return G.generate_orders(spark, orders, max(2, orders // 3), AS_OF - G_HISTORY, 42)
 
 
-def generate_support_requests(spark, raw_dir):
-    raw = read_raw_tables(spark, raw_dir)
-    n = _batch_rows(raw["request_batches"], "request_id")
-    return G.generate_support_requests(spark, n, AS_OF - G_HISTORY, 42)
+def generate_support_requests(spark, raw_dir, requests: int | None = None):
+    requests = requests or read_raw_tables(spark, raw_dir)["request_batches"].count() // 2
+    return G.generate_support_requests(spark, requests, AS_OF - G_HISTORY, 42)
 
 
-def generate_dataset(spark, raw_dir):
-    """The seven collections at the scale of the given users table (accounts / 50,000)."""
+def generate_dataset(spark, raw_dir, scale: float = 0.1):
+    """The seven collections at a scale; 1 stands for 50,000 accounts."""
     raw = read_raw_tables(spark, raw_dir)
-    scale = _distinct_users(raw) / G.USERS_PER_SCALE
     return G.generate_dataset(spark, raw["products"], raw["partners"], scale, AS_OF, 42, scratch_path(spark, "generated"))
 
 
+# --- customers ------------------------------------------------------------------------------
+
+
+def repeat_buyer_rate_by_referrer(spark, raw_dir):
+    return rep.repeat_buyer_rate_by_referrer(_mart(spark, raw_dir, "mart_orders"))
+
+
+def partner_revenue_share_by_quarter(spark, raw_dir):
+    return rep.partner_revenue_share_by_quarter(_mart(spark, raw_dir, "mart_orders"))
+
+
+def customer_profiles(spark, raw_dir):
+    return rep.customer_profiles(*(_mart(spark, raw_dir, m) for m in ("mart_users", "mart_orders", "mart_support_requests")))
+
+
+def customer_retention(spark, raw_dir):
+    return rep.customer_retention(_mart(spark, raw_dir, "mart_orders"))
+
+
+def resolve_shared_accounts(spark, raw_dir):
+    return rep.resolve_shared_accounts(P.prepare_users(read_raw_tables(spark, raw_dir)["users"]))
+
+
+def products_bought_together(spark, raw_dir):
+    wh = _wh(spark, raw_dir)
+    return rep.products_bought_together(wh.base("orders"), wh.base("products"))
+
+
 # --- streaming ------------------------------------------------------------------------------
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdant.operators.lookups import small_side
+from verdant.plans.prepare import basket_items
 from verdant.operators.skew import join_splitting_hot_keys
 
 MART_NAMES = ("mart_orders", "mart_orders_no_preagg", "mart_baskets", "mart_support_requests", "mart_users")
@@ -64,17 +65,15 @@ def mart_orders_no_preagg(mart: DataFrame) -> DataFrame:
     return mart.select(*mart.columns)
 
 
-def mart_baskets(baskets: DataFrame, products: DataFrame, orders: DataFrame, partners: DataFrame) -> DataFrame:
-    """One row per unit sold; the partner is reached through the order."""
+def mart_baskets(orders: DataFrame, products: DataFrame, partners: DataFrame) -> DataFrame:
+    """One row per unit sold, straight from its order, which already holds the partner, time and profit."""
     catalogue = small_side(
         products.select(F.col("sku").alias("_sku"), "product_name", F.col("price_currency").alias("currency"))
     )
     sellers = small_side(partners.select(F.col("partner_id").alias("_pid"), "partner_name", "partner_commission"))
-    order_side = orders.select(F.col("order_id").alias("_oid"), "order_date", "profit", "partner_id")
-    joined = (
-        baskets.join(catalogue, baskets["ordered_product_skus"] == catalogue["_sku"], "left")
-        .join(order_side, baskets["order_id"] == order_side["_oid"], "left")
-        .join(sellers, F.col("partner_id") == sellers["_pid"], "left")
+    items = basket_items(orders, products, ("order_date", "profit", "partner_id"))
+    joined = items.join(catalogue, items["ordered_product_skus"] == catalogue["_sku"], "left").join(
+        sellers, F.col("partner_id") == sellers["_pid"], "left"
     )
     return joined.select(
         _text("order_id"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.calendar import ntz
@@ -26,6 +26,7 @@ from verdant.sources.raw import distinct_rows
 from verdant.sources.schemas import MONEY
 
 DEFAULT_CUTOFF = dt.datetime(2027, 1, 1)
+_ORDERS_PER_RANGE = 100_000
 DEFAULT_SEED = 11
 
 ORDER_COLUMNS = [
@@ -161,14 +162,22 @@ def _priced_by_join(orders: DataFrame, catalogue: DataFrame, sellers: DataFrame)
     return orders.join(totals, "order_id", "left").join(rates, "partner_id", "left")
 
 
-def prepare_baskets(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per unit of each order, numbered 1..M by (order_id, position).
+def basket_items(orders: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per unit of each order, numbered 1..M by (order_id, position), with the order's ``keep`` columns.
 
-    An empty or NULL list gives one row with a NULL SKU and price. Each row
-    repeats its order's basket_total.
+    An empty or NULL list gives one row with a NULL SKU and price. Order ids run from 1 without gaps, so a running sum
+    of basket sizes, within ranges of ids and then over the ranges, gives each order its first number. Only orders are
+    shuffled, never their items.
     """
     catalogue = prepare_products(products)
-    items = explode_basket(orders.select("order_id", "ordered_product_skus", "basket_total"))
+    sized = orders.select("order_id", "ordered_product_skus", "basket_total", *keep, F.floor(F.col("order_id") / _ORDERS_PER_RANGE).alias("_range"))
+    sized = sized.withColumn("_rows", F.greatest(F.size("ordered_product_skus"), F.lit(1)))
+    earlier = (Window.unboundedPreceding, -1)
+    ranges = sized.groupBy("_range").agg(F.sum("_rows").alias("_n"))
+    offsets = ranges.select("_range", F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(*earlier)), F.lit(0)).alias("_offset"))
+    within = F.coalesce(F.sum("_rows").over(Window.partitionBy("_range").orderBy("order_id").rowsBetween(*earlier)), F.lit(0))
+    items = explode_basket(sized.withColumn("_within", within).join(F.broadcast(offsets), "_range"))
+    items = items.withColumn("basket_item_id", (F.col("_offset") + F.col("_within") + F.coalesce("_pos", F.lit(0)) + 1).cast("long"))
     if is_small(catalogue):
         prices = lookup_map(catalogue, "sku", "price_amount")
         items = items.withColumn("price_amount", F.try_element_at(prices, F.col("ordered_product_skus")).cast(MONEY))
@@ -176,8 +185,7 @@ def prepare_baskets(orders: DataFrame, products: DataFrame) -> DataFrame:
         items = items.join(
             catalogue.select(F.col("sku").alias("ordered_product_skus"), "price_amount"), "ordered_product_skus", "left"
         )
-    numbered = gap_free_ids(items, ["order_id", "_pos"], "basket_item_id")
-    return numbered.select("order_id", "basket_item_id", "ordered_product_skus", "price_amount", "basket_total")
+    return items.select("order_id", "basket_item_id", "ordered_product_skus", "price_amount", "basket_total", *keep)
 
 
 def requests_after_order(requests: DataFrame, orders: DataFrame) -> DataFrame:

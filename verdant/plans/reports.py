@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions import calendar as cal
@@ -337,9 +337,9 @@ def users_email_quality(mart_users: DataFrame) -> DataFrame:
 
 
 def _orders_per_user(mart_orders: DataFrame) -> DataFrame:
-    """One row per ordering user (map-side combine keeps busy accounts cheap)."""
+    """One row per ordering user. Order ids are unique, so plain counts, which combine before the shuffle, are enough."""
     return mart_orders.groupBy(F.col("user_id").alias("_uid")).agg(
-        F.count_distinct("order_id").alias("_orders"), F.sum("basket_total").alias("_revenue")
+        F.count("order_id").alias("_orders"), F.sum("basket_total").alias("_revenue")
     )
 
 
@@ -371,3 +371,93 @@ def signup_cohort_orders(
 
 def user_contact_links(mart_users: DataFrame) -> DataFrame:
     return mart_users.select("user_id", ms.mailto_link(F.col("email")).alias("email_link"))
+
+
+# --- customers ----------------------------------------------------------------------
+
+
+def repeat_buyer_rate_by_referrer(mart_orders: DataFrame) -> DataFrame:
+    """Share of customers with two or more orders, per referrer of their first order."""
+    first = F.min(F.struct("order_date", F.col("order_id").cast("long").alias("id"), "referrer"))
+    customers = mart_orders.groupBy("user_id").agg(first["referrer"].alias("referrer"), F.count("order_id").alias("orders"))
+    repeat = F.count_if(F.col("orders") > 1)
+    return customers.groupBy("referrer").agg(
+        F.count(F.lit(1)).alias("customers"), repeat.alias("repeat_buyers"), (repeat / F.count(F.lit(1))).alias("repeat_buyer_rate")
+    )
+
+
+def partner_revenue_share_by_quarter(mart_orders: DataFrame, anchor=DEFAULT_ANCHOR, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each partner's revenue per shifted quarter and its share of the quarter's revenue."""
+    quarter = F.trunc(shifted_day("order_date", anchor, as_of), "quarter")
+    revenue = mart_orders.groupBy(quarter.alias("quarter"), "partner_name").agg(F.sum("basket_total").cast("decimal(28,2)").alias("sum_of_basket_total"))
+    total = F.sum("sum_of_basket_total").over(Window.partitionBy("quarter")).cast("double")
+    return revenue.withColumn("revenue_share", F.col("sum_of_basket_total").cast("double") / F.nullif(total, F.lit(0.0)))
+
+
+def customer_profiles(mart_users: DataFrame, mart_orders: DataFrame, mart_support: DataFrame) -> DataFrame:
+    """One row per account with its orders, money and tickets, each side summed on its own before the join."""
+    orders = mart_orders.groupBy("user_id").agg(
+        F.count("order_id").alias("_orders"),
+        F.sum("basket_total").alias("_revenue"),
+        F.sum("profit").alias("sum_of_profit"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    tickets = mart_support.groupBy("user_id").agg(F.count("request_id").alias("_tickets"), F.avg("feedback_rating").alias("average_of_feedback_rating"))
+    return (
+        mart_users.select("user_id", "email")
+        .join(orders, "user_id", "left")
+        .join(tickets, "user_id", "left")
+        .select(
+            "user_id",
+            "email",
+            F.coalesce("_orders", F.lit(0)).cast("long").alias("count_of_order_id"),
+            F.coalesce("_revenue", F.lit(0)).cast("decimal(28,2)").alias("sum_of_basket_total"),
+            "sum_of_profit",
+            "first_order_date",
+            "last_order_date",
+            F.coalesce("_tickets", F.lit(0)).cast("long").alias("count_of_request_id"),
+            "average_of_feedback_rating",
+        )
+    )
+
+
+def customer_retention(mart_orders: DataFrame, anchor=DEFAULT_ANCHOR, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per month of first order, the customers who order again in each later month."""
+    month = F.trunc(shifted_day("order_date", anchor, as_of), "month")
+    active = mart_orders.select("user_id", month.alias("month")).distinct()
+    cohort = active.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    since = F.months_between("month", "cohort").cast("int")
+    counts = cohort.groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return counts.select("cohort", "months_since", size.alias("cohort_size"), "active_customers", (F.col("active_customers") / size).alias("retention_rate"))
+
+
+def resolve_shared_accounts(users: DataFrame) -> DataFrame:
+    """Every account with the smallest account of its email, ignoring case and outer spaces."""
+    email = F.lower(F.trim("email"))
+    named = users.select("user_id", F.when(email != "", email).alias("email"))
+    customers = named.where("email is not null").groupBy("email").agg(F.min("user_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    return named.join(customers, "email", "left").select(
+        "user_id", F.coalesce("first", "user_id").alias("customer_id"), F.coalesce("n", F.lit(1)).cast("long").alias("accounts")
+    )
+
+
+def products_bought_together(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of products in one basket, and how much more often than chance they meet there.
+
+    Equal baskets are counted first, so the pairs come from distinct sets of products only.
+    """
+    skus = F.array_sort(F.array_distinct(F.array_compact("ordered_product_skus")))
+    baskets = orders.select(skus.alias("skus")).where(F.size("skus") > 0).groupBy("skus").agg(F.count(F.lit(1)).alias("n"))
+    single = baskets.select(F.explode("skus").alias("sku"), "n").groupBy("sku").agg(F.sum("n").alias("orders"))
+    first = baskets.select("skus", "n", F.posexplode("skus").alias("at", "sku_a"))
+    pairs = first.select("sku_a", "n", F.explode(F.expr("slice(skus, at + 2, size(skus))")).alias("sku_b"))
+    together = pairs.groupBy("sku_a", "sku_b").agg(F.sum("n").alias("orders_together"))
+    total = baskets.agg(F.sum("n").cast("double")).scalar()
+    for side in ("a", "b"):
+        names = products.select(F.col("sku").alias(f"sku_{side}"), F.col("product_name").alias(f"product_{side}"))
+        counts = single.select(F.col("sku").alias(f"sku_{side}"), F.col("orders").alias(f"orders_{side}"))
+        together = together.join(counts, f"sku_{side}").join(names, f"sku_{side}", "left")
+    lift = F.col("orders_together") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return together.select("sku_a", "sku_b", "product_a", "product_b", "orders_a", "orders_b", "orders_together", lift.alias("lift"))

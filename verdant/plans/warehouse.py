@@ -8,6 +8,7 @@ report read stored marts, as a reporting layer over materialised tables does.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +80,7 @@ class Warehouse:
             source = self.unthinned
             orders = P.finish_orders(source.base("orders"), raw["products"], raw["partners"], True, self.seed)
             orders = store.replace(orders, "orders")
-            store.write(P.prepare_baskets(orders, raw["products"]), "baskets")
+            store.write(P.basket_items(orders, raw["products"]), "baskets")
             return
 
         # The busy accounts, found once from the raw orders and shared by every join to users.
@@ -102,7 +103,7 @@ class Warehouse:
         orders = first["orders"]
         run_in_order(
             {
-                "baskets": lambda: store.write(P.prepare_baskets(orders, raw["products"]), "baskets"),
+                "baskets": lambda: store.write(P.basket_items(orders, raw["products"]), "baskets"),
                 "support_requests": lambda: store.write(
                     P.prepare_support_requests(raw["request_batches"], orders, self.cutoff), "support_requests"
                 ),
@@ -134,7 +135,7 @@ class Warehouse:
             {
                 "mart_orders": orders_marts,
                 "mart_baskets": lambda: self.store.write(
-                    M.mart_baskets(t("baskets"), t("products"), t("orders"), t("partners")).sortWithinPartitions("order_date"),
+                    M.mart_baskets(t("orders"), t("products"), t("partners")).sortWithinPartitions("order_date"),
                     "mart_baskets",
                 ),
                 "mart_support_requests": lambda: self.store.write(
@@ -147,15 +148,23 @@ class Warehouse:
             }
         )
 
+    def is_current(self, names: tuple[str, ...], source: str) -> bool:
+        """Whether all tables are stored and none is older than the ``source`` version they are made from."""
+        return all(self.store.exists(n) and self.store.version(n) > source for n in names)
+
     def ensure_base_tables(self) -> None:
         with self._lock:
-            if not all(self.store.exists(n) for n in self._own_tables()):
+            source = ""
+            if self.thin and self.unthinned is not None:
+                self.unthinned.ensure_base_tables()
+                source = self.unthinned.store.version("orders")
+            if not self.is_current(self._own_tables(), source):
                 self.build_base_tables()
 
     def ensure_marts(self) -> None:
         with self._lock:
             self.ensure_base_tables()
-            if not all(self.store.exists(n) for n in M.MART_NAMES):
+            if not self.is_current(M.MART_NAMES, self.store.version("orders")):
                 self.build_marts()
 
     def base(self, name: str) -> DataFrame:
@@ -192,12 +201,19 @@ _OPEN_LOCK = threading.Lock()
 def warehouse_for(
     spark: SparkSession, raw_folder: str, cutoff=P.DEFAULT_CUTOFF, thin: bool = False, seed: int = P.DEFAULT_SEED
 ) -> Warehouse:
-    """The warehouse of this session for a raw folder and settings, stored under the shared folder."""
+    """The warehouse for a raw folder and settings.
+
+    Its tables lie in the folder that the setting ``spark.verdant.warehouse.dir`` names, where later sessions find
+    them, or else in a new one under the shared folder, for this session alone.
+    """
     key = (id(spark), spark.sparkContext.applicationId, raw_folder.rstrip("/"), as_datetime(cutoff), thin, seed)
     sibling = warehouse_for(spark, raw_folder, cutoff, False, seed) if thin else None
     with _OPEN_LOCK:
         if key not in _OPEN:
-            _OPEN[key] = Warehouse(spark, raw_folder, scratch_path(spark, "warehouse"), cutoff, thin, seed, sibling)
+            named = spark.conf.get("spark.verdant.warehouse.dir", None)
+            settings = hashlib.sha256(repr(key[2:]).encode()).hexdigest()[:16]
+            folder = f"{named.rstrip('/')}/{settings}" if named else scratch_path(spark, "warehouse")
+            _OPEN[key] = Warehouse(spark, raw_folder, folder, cutoff, thin, seed, sibling)
         return _OPEN[key]
 
 
@@ -207,6 +223,14 @@ def as_of_default() -> dt.datetime:
 
 ROLLUP_NAMES = ("users_daily_by_browser", "support_requests_daily", "orders_partner_daily", "baskets_product_partner_daily")
 
+ROLLUP_SOURCES = {
+    "users_daily_by_browser": "mart_users",
+    "support_requests_daily": "mart_support_requests",
+    "support_requests_daily_users": "mart_support_requests",
+    "orders_partner_daily": "mart_orders",
+    "baskets_product_partner_daily": "mart_baskets",
+}
+
 
 def _rollup_frames(wh: Warehouse, anchor, as_of) -> dict[str, DataFrame]:
     from verdant.operators import rollups as R
@@ -236,9 +260,10 @@ def refresh_daily_rollups(wh: Warehouse, anchor, as_of) -> DataFrame:
 
 
 def rollup(wh: Warehouse, name: str, anchor, as_of) -> DataFrame:
-    """A stored rollup, built first when missing."""
+    """A stored rollup, built first when missing or older than its mart."""
     table = _rollup_table(name, anchor, as_of)
     with wh._lock:
-        if not wh.store.exists(table):
+        wh.ensure_marts()
+        if not wh.is_current((table,), wh.store.version(ROLLUP_SOURCES[name])):
             wh.store.write(_rollup_frames(wh, anchor, as_of)[name], table)
     return wh.store.read(table)
