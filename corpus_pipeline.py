@@ -22,7 +22,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity score stays below 0.3."""
+    """Documents whose toxicity score stays below 0.3; rows without an id stay."""
     scores = score_toxicity(docs, table(spark, folder, "labels"))
     return docs.join(scores.where("score >= 0.3"), "doc_id", "left_anti").select(COLUMNS)
 
@@ -33,16 +33,16 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group of near duplicates, the one with the smallest id; rows without an id stay."""
     copies = near_duplicates(docs).where("component_id != doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The same documents in an order that mixes their sources by target weight."""
-    places = mix_sources(docs).select("doc_id", "slot", "place")
+    """The same documents in an order that mixes their sources by target weight; rows with one id stay together."""
+    places = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.min("slot").alias("slot"), F.min("place").alias("place"))
     order = ["slot", "place", "doc_id"]
-    return docs.join(places, "doc_id").repartitionByRange(target_partitions(spark), *order).sortWithinPartitions(*order).select(COLUMNS)
+    return docs.join(places, F.col("doc_id").eqNullSafe(F.col("id")), "left").repartitionByRange(target_partitions(spark), *order).sortWithinPartitions(*order).select(COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,5 +32,13 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path, small_di
     assert shared not in spark.read.parquet(f"{tmp_path}/line dedup").where("doc_id = 1").first().text
 
 
+def test_rows_without_id_and_repeated_rows_pass(spark, small_dir):
+    rows = [(None, "a text without id", None, None, None), (1, "twice", None, "s", 5), (1, "twice", None, "s", 5), (2, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, small_dir)
+        assert docs.count() >= 4 if name == "packing" else docs.count() == 4, name
+
+
 def test_run(spark, small_dir):
     assert corpus_pipeline.run(spark, small_dir).where("length > 0").count() > 0

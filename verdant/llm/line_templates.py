@@ -68,12 +68,11 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
     The document with the smallest id keeps its lines; shorter lines than ``min_words`` always stay, as do lines that
     recur within one document only. ``dropped_lines`` is added, or replaced; all other columns stay as they are, and so do all
     rows: a document that only repeats others ends up with little text or none. Null texts stay null. Rows with one id
-    are one document. An empty table gives no rows.
+    are one document; without an id, lines stay. An empty table gives no rows.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for part in text_slices(batch.column(1)):
                 tokens, borders, text, number = line_tokens(part)
                 long = np.flatnonzero(np.diff(borders) >= min_words)
@@ -88,7 +87,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
                 whole = mix(sums[starts + count] - sums[starts] + leaf)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[part.first : part.last][text[long]], pa.int64()),
+                        batch.column(0).take(pa.array(part.first + text[long])),
                         pa.array(number[long], pa.int32()),
                         pa.array(mix(leaf).view(np.int64)),
                         pa.array(whole.view(np.int64)),
