@@ -20,6 +20,7 @@ from verdant.llm.texts import IN_TERM, lower_terms, text_slices
 from verdant.llm.training import fold_is, labelled_sample, with_id
 
 _FACTORS = 8
+_BEGINNINGS = (5, 7)  # bytes
 _MOST_TERMS = 1000
 _TELLING = 24  # the chi-square statistic that a term needs, among so many candidates
 _LENGTHS = 24  # a text's length takes part as one of these terms, by its power of two
@@ -28,10 +29,17 @@ _LENGTH_INPUT = 0.2  # small, so that length can shift what terms say but says l
 
 
 def text_terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each slice of a text column: hashes of all terms, and where each text's terms begin and end."""
+    """For each slice of a text column: hashes of all terms, and where each text's terms begin and end.
+
+    Terms are the words and, for long ones, their beginnings, under which the forms of a word meet.
+    """
     for part in text_slices(lower_terms(column)):
         words = part.words(within=IN_TERM)
-        yield words.hashes(), words.rows
+        terms = [words.hashes()]
+        for k in _BEGINNINGS:
+            begins = words.hashes(words.starts, np.minimum(words.starts + k, words.ends)) ^ np.uint64(k)
+            terms.append(np.where(words.ends - words.starts > k, begins, np.uint64(0)))
+        yield np.column_stack(terms).ravel(), words.rows * len(terms)
 
 
 @dataclass
@@ -94,7 +102,7 @@ def learn_toxicity(hashes: list[np.ndarray], label: np.ndarray, weight: np.ndarr
     return model
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_label: int = 4000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_label: int = 2500) -> DataFrame:
     """A toxicity ``score`` from 0 to 1 for each document.
 
     ``labels`` has doc_id and the label, 1 for toxic and 0 for clean; about ``per_label`` documents of each are
