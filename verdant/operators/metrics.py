@@ -13,11 +13,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.measures import profit_margin, safe_ratio
-from verdant.operators.numbering import gap_free_ids
 
 
 @dataclass(frozen=True)
@@ -103,22 +102,23 @@ def keyed_sum(df: DataFrame, dims: list[str], spec: KeyedSum, name: str) -> Data
 
 
 def exact_median(df: DataFrame, dims: list[str], value: str, name: str) -> DataFrame:
-    """Exact per-group median without holding a group in one task.
+    """Exact per-group median from counts of equal values.
 
-    The non-NULL values are numbered 1..N in (dims, value) order by the
-    range-partitioned numbering, so a group larger than any task spans several
-    partitions. Each group's first position and size give its one or two
-    middle positions; the values there are averaged. Groups without values
-    are absent (callers join them back as NULL).
+    Counting combines before the shuffle, so a large group arrives as its
+    distinct values. A running sum of the counts shows which values hold the
+    one or two middle positions; these are averaged. Groups without values are
+    absent (callers join them back as NULL).
     """
-    rows = df.select(*dims, value).filter(F.col(value).isNotNull())
-    numbered = gap_free_ids(rows, [*dims, value], "_pos")
-    bounds = numbered.groupBy(*dims).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    lower = (F.col("_start") + F.floor((F.col("_n") - F.lit(1)) / F.lit(2))).cast("long")
-    upper = (F.col("_start") + F.floor(F.col("_n") / F.lit(2))).cast("long")
-    wanted = bounds.select(F.explode(F.array_distinct(F.array(lower, upper))).alias("_pos"))
-    middle = numbered.join(wanted, "_pos", "left_semi")
-    return middle.groupBy(*dims).agg(F.avg(value).alias(name))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*dims, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*dims)
+    end = F.sum("_n").over(group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.select(*dims, "_v", (end - F.col("_n")).alias("_begin"), end.alias("_end"), F.sum("_n").over(group).alias("_total"))
+
+    def holds(position: Column) -> Column:
+        return ((F.col("_begin") <= position) & (position < F.col("_end"))).cast("int")
+
+    middle = holds(F.floor((F.col("_total") - 1) / 2)) + holds(F.floor(F.col("_total") / 2))
+    return placed.withColumn("_m", middle).filter("_m > 0").groupBy(*dims).agg((F.sum(F.col("_v") * F.col("_m")) / 2).alias(name))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, dims: list[str]) -> DataFrame:
