@@ -65,6 +65,12 @@ def test_thinning_only_removes_unpopular_first_copies(spark, small_dir):
     assert changed > 0
 
 
+def test_traced_orders_carry_the_numbers_of_the_prepared_ones(spark, small_dir):
+    traced = jobs.trace_raw_orders(spark, small_dir).filter("outcome = 'kept'").select("prepared_order_id")
+    prepared = jobs.prepare_orders(spark, small_dir).select("order_id")
+    assert traced.exceptAll(prepared).isEmpty() and prepared.exceptAll(traced).isEmpty()
+
+
 def test_causality_report_counts_are_consistent(spark, small_dir):
     rules = {r.rule: r.violations for r in jobs.raw_causality_report(spark, small_dir).collect()}
     assert set(rules) == {

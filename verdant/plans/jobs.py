@@ -344,6 +344,11 @@ def raw_causality_report(spark, raw_dir):
     return checks.raw_causality_report(read_raw_tables(spark, raw_dir), _wh(spark, raw_dir).base("orders"), CUTOFF)
 
 
+def trace_raw_orders(spark, raw_dir):
+    """Which prepared order every raw order became, or why it was dropped."""
+    return checks.trace_raw_orders(read_raw_tables(spark, raw_dir), CUTOFF)
+
+
 def validate_prepared_tables(spark, raw_dir):
     wh = _wh(spark, raw_dir)
     tables = {n: wh.base(n) for n in ("orders", "baskets", "support_requests", "users")}
