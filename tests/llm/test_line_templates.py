@@ -27,6 +27,11 @@ def test_lines_of_one_document_and_different_lines_stay(documents):
     assert texts_after(documents(texts)) == {0: (texts[0], 0), 1: (other, 0)}
 
 
+def test_rows_of_different_figures_stay(documents):
+    rows = ["12 40 7 98 3 51 66 20", "81 5 33 19 74 2 60 47", "price 10 20 30 40 50 60 70", "price 11 21 31 41 51 61 71"]
+    assert texts_after(documents([*rows, rows[0]])) == {**{i: (r, 0) for i, r in enumerate(rows)}, 4: ("", 1)}
+
+
 def test_differing_places_become_fields():
     lines = np.array([[1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 5, 7], [1, 2, 3, 4, 5, 8], [1, 9, 9, 9, 9, 6]], dtype=np.uint8)
     assert find_templates(lines).tolist() == [0, 0, 0, 3]

@@ -1,8 +1,8 @@
 """Removing lines that recur across documents, found with a log-template tree.
 
 The tree has a fixed depth: a line goes to a leaf by its number of words and its leading words. Within a leaf, lines
-that agree in most places are one template, whose other places are variable fields; words with digits always are. A
-template that occurs in several documents is boilerplate or copied text. Only its first document keeps the line.
+that agree in most places are one template, whose other places are variable fields. Words with digits are fields from
+the start, except in lines that consist of them to a larger part, such as rows of a table. A template that occurs in several documents is boilerplate or copied text. Only its first document keeps the line.
 """
 
 from __future__ import annotations
@@ -26,8 +26,7 @@ def line_tokens(part) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of a slice's words, the line borders among them, each line's text and its number there."""
     words = part.words(lower=True)
     digits = np.concatenate(([0], np.cumsum((part.data >= 0x30) & (part.data <= 0x39))))
-    tokens = words.hashes()
-    tokens[digits[words.ends] > digits[words.starts]] = _FIELD
+    tokens, numeric = words.hashes(), digits[words.ends] > digits[words.starts]
     breaks = np.flatnonzero(part.data == 0x0A)
     firsts = part.offsets[:-1]
     # Line beginnings in order; a break belongs to the text that it stands in.
@@ -36,7 +35,11 @@ def line_tokens(part) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     order = np.lexsort((begins, of_text))
     begins, text = begins[order], of_text[order]
     number = np.arange(len(begins)) - np.searchsorted(text, text)
-    return tokens, np.append(np.searchsorted(words.starts, begins), len(tokens)), text, number
+    borders = np.append(np.searchsorted(words.starts, begins), len(tokens))
+    count, before = np.diff(borders), np.concatenate(([0], np.cumsum(~numeric)))
+    telling = np.diff(before[borders]) / np.maximum(count, 1) >= _ALIKE
+    tokens[numeric & np.repeat(telling, count)] = _FIELD
+    return tokens, borders, text, number
 
 
 def find_templates(variants: np.ndarray) -> np.ndarray:
