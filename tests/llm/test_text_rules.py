@@ -43,6 +43,18 @@ def test_checksums_and_context():
     assert [s[0] for s in personal_spans("her social security number is 078-05-1120")] == ["ssn"]
 
 
+def test_account_numbers_end_where_their_country_says():
+    """Published example numbers; the words around them are made up for the test."""
+    for number in ("GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"):
+        for before in ("", "IBAN ", "REF AB12 "):
+            for after in ("", " BIC: DEUTDEFF", " EUR 50", " 2024", ", due", "\nTOTAL 12"):
+                found = [(a, b) for kind, a, b, _ in personal_spans(before + number + after) if kind == "iban"]
+                assert found == [(len(before), len(before) + len(number))], before + number + after
+    assert "iban" not in [s[0] for s in personal_spans("GB83 WEST 1234 5698 7654 32 EUR 50")]
+    other = "ZZ" + f"{98 - int('12345678901234' + '353500') % 97:02}" + "12345678901234"
+    assert [s[:3] for s in personal_spans(other + " EUR") if s[0] == "iban"] == [("iban", 0, len(other))]
+
+
 def measured(text):
     words = words_of(text)
     runs = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))

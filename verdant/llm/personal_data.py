@@ -19,10 +19,20 @@ _DOTTED = re.compile(r"[0-9][0-9.]*+")
 _ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}")
+_ACCOUNT_OF = {n: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in range(34, 14, -1)}
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
+# Countries by the length of their international account numbers.
+_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_LENGTH = {country: n for n, countries in _COUNTRIES.items() for country in countries.split()}
+
 # Lower-case words that make a span of the kind likelier when they stand close before or after it.
 CONTEXT = {
     "email": ("mail", "contact", "write to", "correo", "courriel"),
@@ -72,6 +82,23 @@ def _addresses(text: str) -> Iterator[tuple[int, int]]:
                     yield run.start() + m.start(), run.start() + m.end()
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """International account numbers, by their country's length: a code, an amount or a year may follow them.
+
+    For other countries, the longest stretch of whole words whose check digits are right.
+    """
+    free = 0
+    for start in _ACCOUNT.finditer(text):
+        if start.start() >= free:
+            length = _LENGTH.get(start[0][:2])
+            for n in [length] if length else _ACCOUNT_OF:
+                m = _ACCOUNT_OF[n].match(text, start.start())
+                if m and passes_mod_97(m[0].replace(" ", "")):
+                    yield m.span()
+                    free = m.end()
+                    break
+
+
 def propose(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans whose own checks pass, by kind and from left to right."""
     yield from (("email", *x) for x in _emails(text))
@@ -85,9 +112,7 @@ def propose(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if passes_mod_97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    yield from (("iban", *x) for x in _accounts(text))
     yield from (("ssn", *m.span()) for m in _SSN.finditer(text))
 
 
