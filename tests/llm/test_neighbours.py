@@ -25,6 +25,17 @@ def test_finds_the_nearest_in_every_shard(spark):
     assert np.mean([len({i for i, _ in got[q]} & {i for i, _ in want[q]}) / 20 for q in want]) > 0.95
 
 
+def test_a_few_very_long_vectors_hide_no_others(spark):
+    pick = np.random.default_rng(2)
+    vectors = [(i, (pick.normal(size=16) * (10_000 if i % 700 == 3 else 1)).tolist()) for i in range(2000)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=20).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    want = exact(vectors, 20)
+    assert np.mean([len(got[q] & {i for i, _ in want[q]}) / 20 for q in want]) > 0.95
+
+
 def test_odd_vectors_and_ties(spark):
     same = [1.0, 2.0]
     vectors = [(0, same), (5, None), (7, [0.0, 0.0]), (8, [float("nan"), 1.0]), (9, [None, 1.0]), (11, [float("inf"), 1.0]), (20, [-1.0, 0.5]), *((i, same) for i in range(40, 70))]

@@ -124,7 +124,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     no part, as queries or candidates. Equal vectors share a place in the graph, which lists as many of their smallest
     ids as a result can hold. Fewer candidates than ``k`` are all returned; empty tables give no rows.
 
-    The work grows with the number of queries times that of shards: larger shards mean fewer but longer searches.
+    A shard holds vectors of similar length only, as a few very long ones would leave all others too close to tell
+    apart. The work grows with the number of queries times that of shards: larger shards mean fewer but longer searches.
     """
     number = "x -> x is null or isnan(x) or abs(x) = double('infinity')"
     sound = F.expr(f"v is not null and not exists(v, {number}) and exists(v, x -> x != 0)")
@@ -135,7 +136,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     everything = usable(vectors).withColumn("key", F.xxhash64("v"))
     same = Window.partitionBy("key", "v").orderBy("id")
     distinct = stored(everything.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= k + 1).groupBy("key", "v").agg(F.array_sort(F.collect_list("id")).alias("ids")), "vectors")
-    shards = max(1, -(-distinct.count() // shard_rows))
+    # Powers of two nearest to the vectors' lengths; squares that leave the range of numbers go to the outermost.
+    band = F.expr("cast(least(greatest(round(log2(aggregate(v, 0D, (s, x) -> s + x * x)) / 2), -600), 600) as int)").alias("band")
+    bands, shards = [], 0
+    for row in distinct.groupBy(band).count().orderBy("band").collect():
+        parts = -(-row["count"] // shard_rows)
+        bands.append((row.band, shards, parts))
+        shards += parts
+    bands = F.broadcast(vectors.sparkSession.createDataFrame(bands, "band int, first int, parts int"))
 
     def index(table: pa.Table) -> pa.Table:
         table = table.sort_by("key")
@@ -143,12 +151,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
         graph = build_graph(on_sphere(points))
         return pa.table({"shard": table.column("shard")[:1], "points": [points.tobytes()], "graph": [graph.astype(np.int32).tobytes()], "ids": pa.array([table.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64())))})
 
-    shard = F.pmod("key", F.lit(shards)).cast("int").alias("shard")
-    indexed = stored(distinct.select(shard, "key", "v", "ids").groupBy("shard").applyInArrow(index, "shard int, points binary, graph binary, ids array<array<long>>"), "graphs")
+    shard = (F.col("first") + F.pmod("key", "parts")).cast("int").alias("shard")
+    indexed = stored(distinct.select("*", band).join(bands, "band").select(shard, "key", "v", "ids").groupBy("shard").applyInArrow(index, "shard int, points binary, graph binary, ids array<array<long>>"), "graphs")
     asked = usable(queries)
     blocks = max(1, -(-asked.count() // _BLOCK))
     asked = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "v")).alias("queries"))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).repartition("shard", "block")
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(shards, 1) - 1)))).repartition("shard", "block")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
