@@ -32,6 +32,26 @@ def test_rows_of_different_figures_stay(documents):
     assert texts_after(documents([*rows, rows[0]])) == {**{i: (r, 0) for i, r in enumerate(rows)}, 4: ("", 1)}
 
 
+def test_passages_are_found_inside_lines_and_across_breaks(documents):
+    """Words are made up for the test."""
+    pick = np.random.default_rng(4)
+
+    def words(n):
+        return [f"w{''.join(pick.choice(list('abcdefgh'), 6))}" for _ in range(n)]
+
+    texts, shared = [], []
+    for _ in range(40):
+        shared.append(words(50))
+        texts.append(" ".join(words(23) + shared[-1] + words(31)))
+        own = words(17), words(12)
+        texts.append(" ".join(own[0]) + " " + "\n".join(" ".join(shared[-1][i : i + 5]) for i in range(0, 50, 5)) + " é " + " ".join(own[1]))
+    got = texts_after(documents(texts))
+    for i, passage in enumerate(shared):
+        assert got[2 * i] == (texts[2 * i], 0)
+        before, left = texts[2 * i + 1].split(), got[2 * i + 1][0].split()
+        assert len(left) <= len(before) - 16 and set(before) - set(left) <= set(passage)
+
+
 def test_differing_places_become_fields():
     lines = np.array([[1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 5, 7], [1, 2, 3, 4, 5, 8], [1, 9, 9, 9, 9, 6]], dtype=np.uint8)
     assert find_templates(lines).tolist() == [0, 0, 0, 3]

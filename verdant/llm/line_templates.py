@@ -1,4 +1,7 @@
-"""Removing lines that recur across documents, found with a log-template tree.
+"""Removing lines and passages that recur across documents, found with a log-template tree.
+
+Passages are cut at words that the text itself chooses, so one that stands inside a longer line, or is broken into
+lines differently, is found as well. In the tree they are treated as lines, but their last words count like the first.
 
 The tree has a fixed depth: a line goes to a leaf by its number of words and its leading words. Within a leaf, lines
 that agree in most places are one template, whose other places are variable fields. Words with digits are fields from
@@ -8,6 +11,7 @@ the start, except in lines that consist of them to a larger part, such as rows o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,31 +19,105 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdant.llm.storage import stored
-from verdant.llm.texts import mix, text_slices
+from verdant.llm.texts import TextSlice, mix, run_hashes, text_slices
 
 _LEADING = 3
 _ALIKE = 0.8
+_NEARBY = 4  # words before and after a passage's border that are compared with it
+_PASSAGE = 16  # words that a passage has at least
 _FIELD = 0  # the token of a variable field
 
 
-def line_tokens(part) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of a slice's words, the line borders among them, each line's text and its number there."""
+def passages(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words of overlapping passages, and the words after them; row ``i`` has the words ``rows[i]`` to ``rows[i + 1]``.
+
+    They begin and end at words that hash lowest, with the next word, among those nearby. So they are the same wherever
+    a text stands and however its lines are broken.
+    """
+    text = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+    pairs = mix(hashes * np.uint64(3) + np.append(hashes[1:], np.uint64(0)))
+    lowest = np.ones(len(hashes), dtype=bool)
+    for k in range(1, min(_NEARBY, len(hashes)) + 1):
+        apart = text[k:] != text[:-k]
+        lowest[k:] &= apart | (pairs[k:] <= pairs[:-k])
+        lowest[:-k] &= apart | (pairs[:-k] <= pairs[k:])
+    lowest[rows[:-1][np.diff(rows) > 0]] = True
+    begins = np.flatnonzero(lowest)
+    ends = np.append(begins, len(hashes))[np.searchsorted(begins, begins + _PASSAGE)]
+    ends = np.minimum(ends, rows[text[begins] + 1])
+    long = ends - begins >= _PASSAGE
+    return begins[long], ends[long]
+
+
+@dataclass
+class Stretches:
+    """Lines and passages of a slice: their text, number in it (below 0 for passages), bytes, hashes and words."""
+
+    text: np.ndarray
+    number: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    leaf: np.ndarray
+    whole: np.ndarray
+    tokens: list[bytes]
+
+
+def stretches(part: TextSlice, min_words: int, with_tokens: bool = True) -> Stretches:
+    """The lines of ``min_words`` or more, and the passages."""
     words = part.words(lower=True)
     digits = np.concatenate(([0], np.cumsum((part.data >= 0x30) & (part.data <= 0x39))))
-    tokens, numeric = words.hashes(), digits[words.ends] > digits[words.starts]
+    hashes, numeric = words.hashes(), digits[words.ends] > digits[words.starts]
     breaks = np.flatnonzero(part.data == 0x0A)
     firsts = part.offsets[:-1]
     # Line beginnings in order; a break belongs to the text that it stands in.
     begins = np.concatenate([breaks + 1, firsts])
-    of_text = np.concatenate([np.searchsorted(part.offsets, breaks, "right") - 1, np.arange(len(firsts))])
-    order = np.lexsort((begins, of_text))
-    begins, text = begins[order], of_text[order]
+    text = np.concatenate([np.searchsorted(part.offsets, breaks, "right") - 1, np.arange(len(firsts))])
+    order = np.lexsort((begins, text))
+    begins, text = begins[order], text[order]
     number = np.arange(len(begins)) - np.searchsorted(text, text)
-    borders = np.append(np.searchsorted(words.starts, begins), len(tokens))
-    count, before = np.diff(borders), np.concatenate(([0], np.cumsum(~numeric)))
-    telling = np.diff(before[borders]) / np.maximum(count, 1) >= _ALIKE
-    tokens[numeric & np.repeat(telling, count)] = _FIELD
-    return tokens, borders, text, number
+    borders = np.append(np.searchsorted(words.starts, begins), len(hashes))
+
+    first, after = passages(hashes, words.rows)
+    of_text = np.searchsorted(words.rows, first, "right") - 1
+    to_end = after == words.rows[of_text + 1]
+    next_word = np.append(words.starts, len(part.data))[after]
+    starts, stops = np.concatenate([borders[:-1], first]), np.concatenate([borders[1:], after])
+    ends = np.concatenate([np.append(begins[1:], len(part.data)), np.where(to_end, part.offsets[of_text + 1], next_word)])
+    begins = np.concatenate([begins, words.starts[first]])
+    number = np.concatenate([number, words.rows[of_text] - first - 1])
+    text = np.concatenate([text, of_text])
+    long = np.flatnonzero(stops - starts >= min_words)
+    text, number, begins, ends, starts, stops = (x[long] for x in (text, number, begins, ends, starts, stops))
+
+    count, before = stops - starts, np.concatenate(([0], np.cumsum(~numeric)))
+    masked = (before[stops] - before[starts]) / np.maximum(count, 1) >= _ALIKE
+    kinds = [hashes, np.where(numeric, np.uint64(_FIELD), hashes)]
+    leaf = count.astype(np.uint64)
+    for k in range(_LEADING):
+        leaf = mix(leaf) + np.where(masked, kinds[1][starts + k], kinds[0][starts + k])
+    # A passage's last words are in its key too, so only words between shared ones can differ.
+    inner = np.flatnonzero(number < 0)
+    for k in range(1, _LEADING + 1):
+        leaf[inner] = mix(leaf[inner]) + np.where(masked, kinds[1][stops - k], kinds[0][stops - k])[inner]
+    whole = np.where(masked, *(run_hashes(x, starts, stops) for x in kinds[::-1]))
+    # One byte tells two words apart well enough where most places of a line must agree.
+    short = [np.where(x == _FIELD, 0, x % np.uint64(255) + np.uint64(1)).astype(np.uint8) for x in kinds] if with_tokens else []
+    tokens = [short[m][a:b].tobytes() for m, a, b in zip(masked.astype(int).tolist(), starts, stops)] if with_tokens else []
+    return Stretches(text, number, begins, ends, mix(leaf).view(np.int64), mix(whole + leaf).view(np.int64), tokens)
+
+
+def cut_out(text: bytes, ranges: list[tuple[int, int]]) -> str:
+    """The text without the given ranges of bytes; what stood in different lines stays in different lines."""
+    out, at = bytearray(), 0
+    for begin, end in sorted(ranges):
+        out += text[at:begin]
+        if b"\n" in text[max(at, begin) : end] and out and not out.endswith(b"\n"):
+            out += b"\n"
+        at = max(at, end)
+    out += text[at:]
+    if at == len(text) and out.endswith(b"\n") and not text.endswith(b"\n"):
+        del out[-1]
+    return out.decode()
 
 
 def find_templates(variants: np.ndarray) -> np.ndarray:
@@ -68,8 +146,9 @@ def find_templates(variants: np.ndarray) -> np.ndarray:
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Take lines out of ``text`` whose template occurs in ``min_docs`` documents or more, and count them.
 
-    The document with the smallest id keeps its lines; shorter lines than ``min_words`` always stay, as do lines that
-    recur within one document only. ``dropped_lines`` is added, or replaced; all other columns stay as they are, and so do all
+    The document with the smallest id keeps its lines; shorter lines than ``min_words`` stay unless a recurring
+    passage covers them, as do lines that recur within one document only. Recurring passages are taken out of
+    their lines too. ``dropped_lines`` counts whole lines and is added, or replaced; all other columns stay as they are, and so do all
     rows: a document that only repeats others ends up with little text or none. Null texts stay null. Rows with one id
     are one document; without an id, lines stay. An empty table gives no rows.
     """
@@ -77,24 +156,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                tokens, borders, text, number = line_tokens(part)
-                long = np.flatnonzero(np.diff(borders) >= min_words)
-                starts, count = borders[long], borders[long + 1] - borders[long]
-                leaf = count.astype(np.uint64)
-                for k in range(_LEADING):
-                    leaf = mix(leaf) + tokens[starts + k]
-                place = np.arange(len(tokens), dtype=np.uint64) - np.repeat(borders[:-1], np.diff(borders)).astype(np.uint64)
-                sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(mix(place + np.uint64(1)) + tokens))))
-                # One byte tells two words apart well enough where most places of a line must agree.
-                short = np.where(tokens == _FIELD, 0, tokens % np.uint64(255) + np.uint64(1)).astype(np.uint8)
-                whole = mix(sums[starts + count] - sums[starts] + leaf)
+                found = stretches(part, min_words)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(part.first + text[long])),
-                        pa.array(number[long], pa.int32()),
-                        pa.array(mix(leaf).view(np.int64)),
-                        pa.array(whole.view(np.int64)),
-                        pa.array([short[a : a + n].tobytes() for a, n in zip(starts, count)], pa.binary()),
+                        batch.column(0).take(pa.array(part.first + found.text)),
+                        pa.array(found.number, pa.int32()),
+                        pa.array(found.leaf),
+                        pa.array(found.whole),
+                        pa.array(found.tokens, pa.binary()),
                     ],
                     names=["doc", "line", "leaf", "whole", "tokens"],
                 )
@@ -129,9 +198,26 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
 
     ordered = variants.select("leaf", "whole", "docs", "doc", "tokens").repartition("leaf").sortWithinPartitions("leaf", F.desc("docs"), "whole")
     templates = ordered.mapInArrow(group, "whole long, keeper long")
-    drops = recurring.join(templates, "whole").where("doc != keeper").groupBy("doc").agg(F.collect_set("line").alias("_drop"))
+    drops = recurring.join(templates, "whole").where("doc != keeper").groupBy("doc").agg(F.collect_set("whole").alias("_drop"))
     joined = docs.select(F.col(id_col).cast("long").alias("doc"), F.struct("*").alias("row")).join(drops, "doc", "left")
+
+    def shorten(texts: pa.Array, drops: pa.Array) -> pa.Array:
+        out = [(None, 0)] * len(texts)
+        for part in text_slices(texts):
+            found = stretches(part, min_words, with_tokens=False)
+            order = np.argsort(found.text, kind="stable")
+            bounds = np.searchsorted(found.text[order], np.arange(part.last - part.first + 1))
+            for i in range(part.last - part.first):
+                drop = drops[part.first + i]
+                if drop.is_valid:
+                    own = order[bounds[i] : bounds[i + 1]]
+                    own = own[np.isin(found.whole[own], drop.values.to_numpy())]
+                    begin, end = part.offsets[i : i + 2]
+                    ranges = list(zip((found.begins[own] - begin).tolist(), (found.ends[own] - begin).tolist()))
+                    out[part.first + i] = cut_out(part.data[begin:end].tobytes(), ranges), int((found.number[own] >= 0).sum())
+        return pa.array([{"text": t, "lines": n} for t, n in out], pa.struct([("text", pa.string()), ("lines", pa.int32())]))
+
     text = F.col("row")[text_col]
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_drop", i)), "\n")
-    columns = {c: F.col("row")[c] for c in docs.columns} | {text_col: F.when(F.col("_drop").isNull(), text).otherwise(rest), "dropped_lines": F.coalesce(F.size("_drop"), F.lit(0))}
+    joined = joined.withColumn("short", F.arrow_udf(shorten, "text string, lines int")(text.cast("string"), "_drop"))
+    columns = {c: F.col("row")[c] for c in docs.columns} | {text_col: F.when(F.col("_drop").isNull() | text.isNull(), text).otherwise(F.col("short.text")), "dropped_lines": F.col("short.lines")}
     return joined.select(*(column.alias(name) for name, column in columns.items()))

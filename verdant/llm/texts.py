@@ -37,6 +37,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of words from the words' own hashes, the same wherever the run stands."""
+    up, down = _powers(len(hashes) + 1)
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(hashes + np.uint64(1)) * up[:-1])))
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse, modulo 2**64."""
     if len(_POWERS["up"]) < n:
