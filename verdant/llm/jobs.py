@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from verdant.llm.alignment import align_tokenizers
 from verdant.llm.language import document_languages
 from verdant.llm.line_templates import drop_recurring_lines
 from verdant.llm.mixing import mix_sources
@@ -16,15 +17,16 @@ from verdant.llm.personal_data import personal_data_summary
 from verdant.llm.quality_ranking import quality_scores
 from verdant.llm.quality_rules import quality_rule_report
 from verdant.llm.toxicity import toxicity_scores
+from verdant.llm.vector_copies import near_equal_vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The tokenizer definition that packing uses, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer definition, by default the one that packing uses, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +78,13 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that others have already brought."""
     return drop_recurring_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer correspond in every document."""
+    return align_tokenizers(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that are nearly equal."""
+    return near_equal_vectors(table(spark, folder, "embeddings"))
