@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from verdant.llm.storage import stored
 from verdant.llm.texts import text_slices
 
-_SLICE_BYTES = 4 << 20
-_CACHED_BYTES = 24 << 20
+_SLICE_BYTES = 1 << 20
+_CACHED_BYTES = 128 << 20
+_WORD_BYTES = 200  # what a remembered word takes besides its text
 _STRETCH_WORDS = 32
 _ID_BITS = 20  # vocabularies have fewer ids than this can count
 
@@ -118,7 +119,7 @@ class WordIds:
                 sound &= [made[b - n : b] == r for b, n, r in zip(covered.tolist(), np.diff(covered, prepend=0).tolist(), raw)]
         self._sound.frombytes(sound.tobytes())
         self._known.update(zip(words, count(len(self._known))))
-        self._held += int(sizes.sum()) + 100 * len(words)
+        self._held += int(sizes.sum()) + _WORD_BYTES * len(words)
 
     def of(self, texts: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """Each text's number of words; then, for either tokenizer, all ids and the number of ids of each word.
@@ -171,7 +172,10 @@ def lockstep_groups(ends_a: np.ndarray, ends_b: np.ndarray, begins_a: np.ndarray
         if not live.all():
             a, b, stop, from_a, from_b = a[live], b[live], stop[live], from_a[live], from_b[live]
     groups = np.concatenate(closed, axis=1)
-    return groups[:, np.argsort(groups[0], kind="stable")]
+    # Each group has a first token of its own, so its place in order needs no sorting.
+    at = np.full(len(ends_a), -1)
+    at[groups[0]] = np.arange(groups.shape[1])
+    return groups[:, at[at >= 0]]
 
 
 def _distinct(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -248,7 +252,8 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, id_col: str
                 of_text = [before_a[borders], before_b[borders], np.searchsorted(groups[0], before_a[borders])]
 
                 codes, at, times = linked_pairs(groups, ids_a.astype(np.int64), ids_b.astype(np.int64))
-                pairs, which = np.unique(codes, return_inverse=True)
+                encoded = pa.array(codes).dictionary_encode()
+                pairs, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
                 text = np.searchsorted(of_text[2], at, "right") - 1
                 # One entry for each text and pair, in order.
                 keys, entry = np.unique(text * max(1, len(pairs)) + which, return_inverse=True)
