@@ -20,7 +20,8 @@ from verdant.plans import checks
 from verdant.plans import generate as G
 from verdant.plans import prepare as P
 from verdant.plans import reports as rep
-from verdant.plans.warehouse import refresh_daily_rollups as _refresh_rollups, rollup, warehouse_for
+from verdant.plans.publish import publish
+from verdant.plans.warehouse import warehouse_for
 from verdant.session import scratch_path
 from verdant.sources import csv_tables
 from verdant.sources.raw import read_raw_tables, typed_order_batches, typed_request_batches, typed_users
@@ -95,6 +96,12 @@ def refresh_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).refresh_marts()
 
 
+def publish_marts(spark: SparkSession, raw_dir: str, targets: dict[str, str] | None = None) -> DataFrame:
+    """Rebuild, check and publish marts and rollups to the internal and the demo site's place, by default new folders."""
+    targets = targets or {name: scratch_path(spark, f"published-{name}") for name in ("internal", "demo")}
+    return publish(_wh(spark, raw_dir), targets, ANCHOR, AS_OF)
+
+
 def mart_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _mart(spark, raw_dir, "mart_orders")
 
@@ -250,44 +257,44 @@ def sample_orders_exact(spark, raw_dir, n: int = 1000, seed: int = 7):
 
 
 def users_daily_by_browser(spark, raw_dir):
-    return rollup(_wh(spark, raw_dir), "users_daily_by_browser", ANCHOR, AS_OF)
+    return _wh(spark, raw_dir).rollup("users_daily_by_browser", ANCHOR, AS_OF)
 
 
 def support_requests_daily(spark, raw_dir):
-    return rollup(_wh(spark, raw_dir), "support_requests_daily", ANCHOR, AS_OF)
+    return _wh(spark, raw_dir).rollup("support_requests_daily", ANCHOR, AS_OF)
 
 
 def orders_partner_daily(spark, raw_dir):
-    return rollup(_wh(spark, raw_dir), "orders_partner_daily", ANCHOR, AS_OF)
+    return _wh(spark, raw_dir).rollup("orders_partner_daily", ANCHOR, AS_OF)
 
 
 def baskets_product_partner_daily(spark, raw_dir):
-    return rollup(_wh(spark, raw_dir), "baskets_product_partner_daily", ANCHOR, AS_OF)
+    return _wh(spark, raw_dir).rollup("baskets_product_partner_daily", ANCHOR, AS_OF)
 
 
 def support_monthly_from_rollup(spark, raw_dir):
     wh = _wh(spark, raw_dir)
     return R.support_monthly_from_rollup(
-        rollup(wh, "support_requests_daily", ANCHOR, AS_OF), rollup(wh, "support_requests_daily_users", ANCHOR, AS_OF)
+        wh.rollup("support_requests_daily", ANCHOR, AS_OF), wh.rollup("support_requests_daily_users", ANCHOR, AS_OF)
     )
 
 
 def orders_monthly_from_rollup(spark, raw_dir):
     """Monthly partner revenue answered from the stored daily orders rollup instead of the mart."""
-    return R.orders_monthly_from_rollup(rollup(_wh(spark, raw_dir), "orders_partner_daily", ANCHOR, AS_OF))
+    return R.orders_monthly_from_rollup(_wh(spark, raw_dir).rollup("orders_partner_daily", ANCHOR, AS_OF))
 
 
 def baskets_monthly_from_rollup(spark, raw_dir):
     """Monthly basket measures per product and partner answered from the stored daily basket rollup."""
-    return R.baskets_monthly_from_rollup(rollup(_wh(spark, raw_dir), "baskets_product_partner_daily", ANCHOR, AS_OF))
+    return R.baskets_monthly_from_rollup(_wh(spark, raw_dir).rollup("baskets_product_partner_daily", ANCHOR, AS_OF))
 
 
 def weekly_signups_from_rollup(spark, raw_dir):
-    return R.weekly_signups_from_rollup(rollup(_wh(spark, raw_dir), "users_daily_by_browser", ANCHOR, AS_OF))
+    return R.weekly_signups_from_rollup(_wh(spark, raw_dir).rollup("users_daily_by_browser", ANCHOR, AS_OF))
 
 
 def refresh_daily_rollups(spark, raw_dir):
-    return _refresh_rollups(_wh(spark, raw_dir), ANCHOR, AS_OF)
+    return _wh(spark, raw_dir).refresh_rollups()
 
 
 # --- profiling and checks ------------------------------------------------------------------

@@ -10,34 +10,41 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.functions.calendar import as_datetime
+from verdant.functions.calendar import as_datetime, shift_seconds
+from verdant.operators import rollups as R
 from verdant.operators.skew import hot_keys
 from verdant.plans import marts as M
 from verdant.plans import prepare as P
 from verdant.session import scratch_path
 from verdant.sources.raw import read_raw_tables
-from verdant.sources.tables import TableStore
+from verdant.sources.tables import SetDraft, TableSet, TableStore
 
 BASE_TABLES = ("users", "orders", "baskets", "support_requests", "products", "partners")
-# Tables a thinning warehouse shares with its unthinned sibling.
-SHARED_WITH_UNTHINNED = ("users", "support_requests", "products", "partners")
+ROLLUP_NAMES = ("users_daily_by_browser", "support_requests_daily", "orders_partner_daily", "baskets_product_partner_daily")
 
+# How each daily rollup is made, and from which mart.
+ROLLUPS = {
+    "users_daily_by_browser": (R.users_daily_by_browser, "mart_users"),
+    "support_requests_daily": (R.support_requests_daily, "mart_support_requests"),
+    "support_requests_daily_users": (R.support_daily_user_bitmaps, "mart_support_requests"),
+    "orders_partner_daily": (R.orders_partner_daily, "mart_orders"),
+    "baskets_product_partner_daily": (R.baskets_product_partner_daily, "mart_baskets"),
+}
 
-def run_in_order(tasks: dict) -> dict:
-    """Run table-building steps one after another; each starts its own Spark jobs.
-
-    Steps run in order rather than from several threads: on a shared pool of
-    cores, overlapping jobs only compete for the same task slots.
-    """
-    return {name: fn() for name, fn in tasks.items()}
+# In the set of a thinning warehouse, the version of the unthinned orders that it is made from.
+_SOURCE = "unthinned_orders"
 
 
 class Warehouse:
-    """Prepared tables and marts for one raw folder and one set of preparation settings."""
+    """Prepared tables, marts and rollups for one raw folder and one set of preparation settings.
+
+    All of them are committed as one set, so no reader ever meets tables made from different raw data.
+    """
 
     def __init__(
         self,
@@ -48,11 +55,14 @@ class Warehouse:
         thin: bool = False,
         seed: int = P.DEFAULT_SEED,
         unthinned: "Warehouse | None" = None,
+        read_raw: Callable[[SparkSession, str], dict[str, DataFrame]] = read_raw_tables,
     ):
         self.unthinned = unthinned
+        self._read_raw = read_raw
         self.spark = spark
         self.raw_folder = raw_folder
         self.store = TableStore(spark, store_root)
+        self.tables = TableSet(self.store)
         self.cutoff = as_datetime(cutoff)
         self.thin = thin
         self.seed = seed
@@ -60,129 +70,143 @@ class Warehouse:
 
     @property
     def raw(self) -> dict[str, DataFrame]:
-        return read_raw_tables(self.spark, self.raw_folder)
+        return self._read_raw(self.spark, self.raw_folder)
+
+    @property
+    def _follows(self) -> "Warehouse | None":
+        """The unthinned warehouse whose numbering and other tables a thinning one shares."""
+        return self.unthinned if self.thin else None
 
     def _own_tables(self) -> tuple[str, ...]:
-        if self.thin and self.unthinned is not None:
-            return ("orders", "baskets")
-        return BASE_TABLES
+        return ("orders", "baskets") if self._follows else BASE_TABLES
 
-    def build_base_tables(self) -> None:
-        """Prepare and store the base tables.
+    def _build_base_tables(self, draft: SetDraft) -> None:
+        """Prepare the base tables.
 
-        A thinning warehouse with an unthinned sibling stores only orders and
+        A thinning warehouse with an unthinned sibling makes only orders and
         baskets: it thins and reprices the sibling's renumbered orders (a
         row-by-row rewrite) and shares every other table with it.
         """
         raw = self.raw
-        store = self.store
-        if self.thin and self.unthinned is not None:
-            source = self.unthinned
-            orders = P.finish_orders(source.base("orders"), raw["products"], raw["partners"], True, self.seed)
-            orders = store.replace(orders, "orders")
-            store.write(P.basket_items(orders, raw["products"]), "baskets")
+        if self._follows:
+            draft.versions[_SOURCE] = self._follows.version("orders")
+            orders = P.finish_orders(self._follows.base("orders"), raw["products"], raw["partners"], True, self.seed)
+            orders = draft.replace(orders, "orders")
+            draft.write(P.basket_items(orders, raw["products"]), "baskets")
             return
 
         # The busy accounts, found once from the raw orders and shared by every join to users.
-        hot = store.replace(hot_keys(raw["order_batches"], "user_id"), "hot_users")
-
-        def orders_table():
-            orders = P.prepare_orders(
-                raw["order_batches"], raw["users"], raw["products"], raw["partners"], self.cutoff, self.thin, self.seed, hot
-            )
-            return store.replace(orders, "orders")
-
-        first = run_in_order(
-            {
-                "orders": orders_table,
-                "users": lambda: store.write(P.prepare_users(raw["users"]), "users"),
-                "products": lambda: store.write(P.prepare_products(raw["products"]), "products"),
-                "partners": lambda: store.write(P.prepare_partners(raw["partners"]), "partners"),
-            }
-        )
-        orders = first["orders"]
-        run_in_order(
-            {
-                "baskets": lambda: store.write(P.basket_items(orders, raw["products"]), "baskets"),
-                "support_requests": lambda: store.write(
-                    P.prepare_support_requests(raw["request_batches"], orders, self.cutoff), "support_requests"
-                ),
-            }
-        )
-
-    def _hot_users(self) -> DataFrame:
-        owner = self.unthinned if (self.thin and self.unthinned is not None) else self
-        return owner.store.read("hot_users")
-
-    def _stored_base(self, name: str) -> DataFrame:
-        """A base table known to be built, read without taking the lock."""
-        if name not in self._own_tables():
-            return self.unthinned.base(name)
-        return self.store.read(name)
-
-    def build_marts(self) -> None:
-        """Store the five marts from the stored base tables (built first by the callers)."""
-        t = self._stored_base
-        hot = self._hot_users()
-
-        def orders_marts():
-            # Sorting by time inside each file lets date filters skip row groups by their min/max statistics.
-            mart = M.mart_orders(t("orders"), t("users"), t("partners"), hot).sortWithinPartitions("order_date")
-            orders_mart = self.store.replace(mart, "mart_orders")
-            self.store.write(M.mart_orders_no_preagg(orders_mart), "mart_orders_no_preagg")
-
-        run_in_order(
-            {
-                "mart_orders": orders_marts,
-                "mart_baskets": lambda: self.store.write(
-                    M.mart_baskets(t("orders"), t("products"), t("partners")).sortWithinPartitions("order_date"),
-                    "mart_baskets",
-                ),
-                "mart_support_requests": lambda: self.store.write(
-                    M.mart_support_requests(t("support_requests"), t("orders"), t("partners"), t("users"), hot).sortWithinPartitions(
-                        "request_date"
-                    ),
-                    "mart_support_requests",
-                ),
-                "mart_users": lambda: self.store.write(M.mart_users(t("users")), "mart_users"),
-            }
-        )
-
-    def is_current(self, names: tuple[str, ...], source: str) -> bool:
-        """Whether all tables are stored and none is older than the ``source`` version they are made from."""
-        return all(self.store.exists(n) and self.store.version(n) > source for n in names)
+        hot = draft.replace(hot_keys(raw["order_batches"], "user_id"), "hot_users")
+        orders = P.prepare_orders(raw["order_batches"], raw["users"], raw["products"], raw["partners"], self.cutoff, self.thin, self.seed, hot)
+        orders = draft.replace(orders, "orders")
+        draft.write(P.prepare_users(raw["users"]), "users")
+        draft.write(P.prepare_products(raw["products"]), "products")
+        draft.write(P.prepare_partners(raw["partners"]), "partners")
+        draft.write(P.basket_items(orders, raw["products"]), "baskets")
+        draft.write(P.prepare_support_requests(raw["request_batches"], orders, self.cutoff), "support_requests")
+
+    def _build_marts(self, draft: SetDraft) -> None:
+        """Make the five marts from the base tables of the same set."""
+
+        def t(name: str) -> DataFrame:
+            return draft.read(name) if name in draft.versions else self._follows.base(name)
+
+        hot = t("hot_users")
+        # Sorting by time inside each file lets date filters skip row groups by their min/max statistics.
+        orders_mart = draft.replace(M.mart_orders(t("orders"), t("users"), t("partners"), hot).sortWithinPartitions("order_date"), "mart_orders")
+        draft.write(M.mart_orders_no_preagg(orders_mart), "mart_orders_no_preagg")
+        draft.write(M.mart_baskets(t("orders"), t("products"), t("partners")).sortWithinPartitions("order_date"), "mart_baskets")
+        tickets = M.mart_support_requests(t("support_requests"), t("orders"), t("partners"), t("users"), hot)
+        draft.write(tickets.sortWithinPartitions("request_date"), "mart_support_requests")
+        draft.write(M.mart_users(t("users")), "mart_users")
+
+    def _ensure(self, names: tuple[str, ...], build: Callable[[SetDraft], None], keep: bool = True) -> None:
+        """Add tables to the current set unless it has them; another run's newer set is looked at again."""
+        while not set(names) <= set(self.tables.versions()):
+            draft = self.tables.draft(keep)
+            build(draft)
+            draft.commit()
 
     def ensure_base_tables(self) -> None:
         with self._lock:
-            source = ""
-            if self.thin and self.unthinned is not None:
-                self.unthinned.ensure_base_tables()
-                source = self.unthinned.store.version("orders")
-            if not self.is_current(self._own_tables(), source):
-                self.build_base_tables()
+            if self._follows:
+                self._follows.ensure_base_tables()
+                if self.tables.versions().get(_SOURCE) == self._follows.version("orders"):
+                    return
+                draft = self.tables.draft()
+                self._build_base_tables(draft)
+                draft.commit()
+            else:
+                self._ensure(BASE_TABLES, self._build_base_tables, keep=False)
 
     def ensure_marts(self) -> None:
         with self._lock:
             self.ensure_base_tables()
-            if not self.is_current(M.MART_NAMES, self.store.version("orders")):
-                self.build_marts()
+            self._ensure(M.MART_NAMES, self._build_marts)
+
+    def version(self, name: str) -> str:
+        """The version of a table in the current set, '' without one."""
+        return self.tables.versions().get(name, "")
 
     def base(self, name: str) -> DataFrame:
-        if name not in self._own_tables():
-            return self.unthinned.base(name)
+        if self._follows and name not in self._own_tables():
+            return self._follows.base(name)
         self.ensure_base_tables()
-        return self.store.read(name)
+        return self.tables.read(name)
 
     def mart(self, name: str) -> DataFrame:
         self.ensure_marts()
-        return self.store.read(name)
+        return self.tables.read(name)
+
+    def rollup(self, name: str, anchor, as_of) -> DataFrame:
+        """A daily rollup on the calendar shifted from ``anchor`` to ``as_of``.
+
+        Rollups are stored by the day as it was. Whole days are added on reading, so a new ``as_of`` rebuilds nothing.
+        A shift by a part of a day moves rows between days, so that the mart is read instead.
+        """
+        days, rest = divmod(shift_seconds(anchor, as_of), 86_400)
+        build, source = ROLLUPS[name]
+        if rest:
+            return build(self.mart(source), anchor, as_of)
+        with self._lock:
+            self.ensure_marts()
+            self._ensure((name,), lambda draft: draft.write(build(draft.read(source), anchor, anchor), name))
+        return self.tables.read(name).withColumn("day", F.date_add("day", days))
+
+    def _build_rollups(self, draft: SetDraft) -> None:
+        for name, (build, source) in ROLLUPS.items():
+            draft.write(build(draft.read(source), self.cutoff, self.cutoff), name)
+
+    def refresh(self, rollups: bool = False) -> None:
+        """Make everything anew from the raw collections and commit it as one set.
+
+        Until then, and when the run stops, readers keep the previous set. A rerun leaves the same tables.
+        """
+        with self._lock:
+            if self._follows:
+                self._follows.refresh()
+            draft = self.tables.draft()
+            self._build_base_tables(draft)
+            self._build_marts(draft)
+            if rollups:
+                self._build_rollups(draft)
+            draft.commit()
 
     def refresh_marts(self) -> DataFrame:
         """Rebuild the base tables and marts; one row per mart with its stored row count."""
+        self.refresh()
+        return row_counts({name: self.tables.read(name) for name in M.MART_NAMES}, "mart")
+
+    def refresh_rollups(self) -> DataFrame:
+        """Rebuild the daily rollups from the current marts; one row per rollup with its stored group count."""
         with self._lock:
-            self.build_base_tables()
-            self.build_marts()
-        return row_counts({name: self.store.read(name) for name in M.MART_NAMES}, "mart")
+            self.ensure_marts()
+            committed = False
+            while not committed:
+                draft = self.tables.draft(keep=True)
+                self._build_rollups(draft)
+                committed = draft.commit()
+        return row_counts({name: self.tables.read(name) for name in ROLLUP_NAMES}, "rollup_name")
 
 
 def row_counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
@@ -219,51 +243,3 @@ def warehouse_for(
 
 def as_of_default() -> dt.datetime:
     return dt.datetime(2027, 1, 8)
-
-
-ROLLUP_NAMES = ("users_daily_by_browser", "support_requests_daily", "orders_partner_daily", "baskets_product_partner_daily")
-
-ROLLUP_SOURCES = {
-    "users_daily_by_browser": "mart_users",
-    "support_requests_daily": "mart_support_requests",
-    "support_requests_daily_users": "mart_support_requests",
-    "orders_partner_daily": "mart_orders",
-    "baskets_product_partner_daily": "mart_baskets",
-}
-
-
-def _rollup_frames(wh: Warehouse, anchor, as_of) -> dict[str, DataFrame]:
-    from verdant.operators import rollups as R
-
-    return {
-        "users_daily_by_browser": R.users_daily_by_browser(wh.mart("mart_users"), anchor, as_of),
-        "support_requests_daily": R.support_requests_daily(wh.mart("mart_support_requests"), anchor, as_of),
-        "support_requests_daily_users": R.support_daily_user_bitmaps(wh.mart("mart_support_requests"), anchor, as_of),
-        "orders_partner_daily": R.orders_partner_daily(wh.mart("mart_orders"), anchor, as_of),
-        "baskets_product_partner_daily": R.baskets_product_partner_daily(wh.mart("mart_baskets"), anchor, as_of),
-    }
-
-
-def _rollup_table(name: str, anchor, as_of) -> str:
-    a, b = as_datetime(anchor), as_datetime(as_of)
-    return f"{name}__{a:%Y%m%d%H%M%S}_{b:%Y%m%d%H%M%S}"
-
-
-def refresh_daily_rollups(wh: Warehouse, anchor, as_of) -> DataFrame:
-    """Rebuild and store the daily rollups; one row per rollup with its stored group count."""
-    with wh._lock:
-        frames = _rollup_frames(wh, anchor, as_of)
-        run_in_order(
-            {name: (lambda n=name, f=frame: wh.store.write(f, _rollup_table(n, anchor, as_of))) for name, frame in frames.items()}
-        )
-    return row_counts({n: wh.store.read(_rollup_table(n, anchor, as_of)) for n in ROLLUP_NAMES}, "rollup_name")
-
-
-def rollup(wh: Warehouse, name: str, anchor, as_of) -> DataFrame:
-    """A stored rollup, built first when missing or older than its mart."""
-    table = _rollup_table(name, anchor, as_of)
-    with wh._lock:
-        wh.ensure_marts()
-        if not wh.is_current((table,), wh.store.version(ROLLUP_SOURCES[name])):
-            wh.store.write(_rollup_frames(wh, anchor, as_of)[name], table)
-    return wh.store.read(table)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.text import is_whole_number_text, whole_number
+from verdant.operators.rows import append_batches
 from verdant.sources import schemas
 
 RAW_TABLES = tuple(schemas.RAW)
@@ -20,9 +21,45 @@ def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, folder, name) for name in RAW_TABLES}
 
 
-def read_json_collection(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
-    """A raw collection stored as JSON (JSON Lines by default; one array per file with ``multi_line``)."""
-    return spark.read.schema(schemas.RAW[name]).option("multiLine", multi_line).json(path)
+# The raw table, and the batch of it, that each JSON collection holds.
+JSON_COLLECTIONS = {
+    "products": ("products", None),
+    "partners": ("partners", None),
+    "users": ("users", None),
+    "orders": ("order_batches", 1),
+    "orders_random": ("order_batches", 2),
+    "support_requests": ("request_batches", 1),
+    "support_requests_random": ("request_batches", 2),
+}
+
+
+def read_json_collection(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A raw collection stored as JSON, with the declared columns of table ``name``.
+
+    The objects stand one to a line, or all in one array in each file, which the first sign tells. An absent field is
+    NULL, and the order of fields doesn't matter. Lines can be read in parallel, an array only by one task.
+    """
+    first = spark.read.text(path).where("trim(value) != ''").limit(1).select(F.ltrim("value").startswith("[").alias("array")).first()
+    return spark.read.schema(schemas.RAW[name]).option("multiLine", bool(first and first.array)).json(path)
+
+
+def read_json_collections(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The raw tables from a folder of generated JSON collections, named ``<collection>.json``.
+
+    Orders and tickets come in a main and a later collection, which are appended as batches 1 and 2.
+    """
+    parts: dict[str, list[DataFrame]] = {}
+    for collection, (name, batch) in JSON_COLLECTIONS.items():
+        rows = read_json_collection(spark, f"{folder.rstrip('/')}/{collection}.json", name)
+        parts.setdefault(name, []).append(rows.drop("batch") if batch else rows)
+    return {name: append_batches(*found).select(schemas.RAW[name].names) if len(found) > 1 else found[0] for name, found in parts.items()}
+
+
+def write_json_collections(tables: dict[str, DataFrame], folder: str) -> None:
+    """Store raw tables as the seven JSON collections, one object to a line, in a new folder."""
+    for collection, (name, batch) in JSON_COLLECTIONS.items():
+        rows = tables[name]
+        write_json_collection(rows.where(F.col("batch") == batch).drop("batch") if batch else rows, f"{folder.rstrip('/')}/{collection}.json")
 
 
 def write_json_collection(df: DataFrame, path: str) -> None:

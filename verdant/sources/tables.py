@@ -5,10 +5,14 @@ Spark's job commit writes ``_SUCCESS`` last, and readers only ever open the
 newest version that has it, so a reader never sees a half-written table and a
 job stopped mid-write leaves the previous version in place. A rerun simply
 commits a newer version.
+
+Tables that belong together are committed as a :class:`TableSet`: its manifest
+names one version of each, and a new one appears only when all are written.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -82,6 +86,9 @@ class TableStore:
         writer.save(path)
         return path
 
+    def read_version(self, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}/{version}")
+
     def read(self, name: str, fmt: str = "parquet") -> DataFrame:
         return self.spark.read.format(fmt).load(self.location(name))
 
@@ -89,3 +96,79 @@ class TableStore:
         """Write then read back: the returned frame starts from the stored table."""
         self.write(df, name, partition_by)
         return self.read(name)
+
+
+class TableSet:
+    """Tables that readers always see as one consistent set.
+
+    A manifest, a small file in ``<root>/_sets``, names a version of every table. It is written under another name and
+    then renamed, so it is there whole or not at all; the newest one counts.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.folder = f"{store.root}/_sets"
+
+    def newest(self) -> str:
+        """The name of the newest manifest, '' without one."""
+        fs, folder = self.store._fs(self.folder)
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((n for n in names if n.endswith(".json") and n[0].isdigit()), default="")
+
+    def versions(self, manifest: str | None = None) -> dict[str, str]:
+        """The version of each table in a manifest, the newest by default."""
+        manifest = self.newest() if manifest is None else manifest
+        if not manifest:
+            return {}
+        fs, path = self.store._fs(f"{self.folder}/{manifest}")
+        stream = fs.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def read(self, name: str) -> DataFrame:
+        """A table of the newest set."""
+        found = self.versions()
+        if name not in found:
+            raise FileNotFoundError(f"no committed table {name!r} under {self.store.root}")
+        return self.store.read_version(name, found[name])
+
+    def draft(self, keep: bool = False) -> SetDraft:
+        """A set in the making: a new one, or with ``keep`` the newest one with more tables."""
+        return SetDraft(self, self.newest(), keep)
+
+
+class SetDraft:
+    """Tables written for the next manifest; nobody else sees them before :meth:`commit`."""
+
+    def __init__(self, tables: TableSet, start: str, keep: bool):
+        self._set, self._start, self._keep = tables, start, keep
+        self.versions = tables.versions(start) if keep else {}
+
+    def write(self, df: DataFrame, name: str) -> None:
+        self.versions[name] = self._set.store.write(df, name).rsplit("/", 1)[1]
+
+    def read(self, name: str) -> DataFrame:
+        return self._set.store.read_version(name, self.versions[name])
+
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        self.write(df, name)
+        return self.read(name)
+
+    def commit(self) -> bool:
+        """Make the set the newest one.
+
+        Tables added to an older set are given up, with False as the answer, when another set was committed meanwhile:
+        they may be made from tables that it replaced.
+        """
+        if self._keep and self._set.newest() != self._start:
+            return False
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
+        fs, unfinished = self._set.store._fs(f"{self._set.folder}/unfinished-{name}")
+        stream = fs.create(unfinished, False)
+        stream.write(bytearray(json.dumps(self.versions, indent=1).encode()))
+        stream.close()
+        if not fs.rename(unfinished, self._set.store._fs(f"{self._set.folder}/{name}")[1]):
+            raise OSError(f"the manifest {name} can't be renamed")
+        return True
