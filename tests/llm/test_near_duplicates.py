@@ -2,10 +2,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from verdant.llm import near_duplicates as module
 from verdant.llm.near_duplicates import near_duplicates
+from verdant.llm.texts import shingle_sets, text_slices
 
 from .conftest import words_of
 
@@ -68,3 +70,12 @@ def test_similar_sets_of_any_size_share_a_key():
 
 def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("width", [3, 5])
+def test_slices_with_a_few_words_in_all(width):
+    for count in range(1, 8):
+        text = " ".join("abcdefg"[:count])
+        ((part,),) = ([*text_slices(pa.array([text]))],)
+        (found,) = shingle_sets(part.words(), width)
+        assert len(found) == max(1, count - width + 1)

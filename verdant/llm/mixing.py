@@ -1,10 +1,13 @@
 """Mixing sources to target weights by proportionate fair scheduling.
 
-Each source's documents form blocks. Block ``k`` of a source with weight ``w`` is released at slot ``k / w`` and due by
-slot ``(k + 1) / w``; every slot goes to the released block that is due first. At every point each source then has its
-share of the slots, less than one block more or less. Weights are whole numbers of slots in a cycle, after which the
-schedule repeats, so only one cycle is ever laid out, whatever the size of the data. When a source has no blocks left,
-the others go on by their weights.
+Each source's documents form blocks. Were all sources read at once, each at a speed in proportion to its weight, block
+``k`` of a source with weight ``w`` would begin at time ``k / w`` and end at ``(k + 1) / w``. Every slot goes to the
+block that ends first among those that would have begun by the end of the slot. At every point each source has then had
+its share of the slots, less than one block more or less. When a source has no blocks left, the others share its slots
+by their weights.
+
+The schedule needs a step for every block, in order. So blocks grow with the corpus, and there are never more than a
+fixed number.
 """
 
 from __future__ import annotations
@@ -12,84 +15,56 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.llm.storage import stored
 
-_CYCLE = 2000
+_MOST_BLOCKS = 1_000_000
 _SHARD_ROWS = 50_000
 
 
-def whole_shares(weights: Mapping[str, float], slots: int) -> dict[str, int]:
-    """Whole numbers of slots in proportion to the weights, at least one each, adding up to ``slots``."""
-    total = sum(weights.values())
-    exact = {s: w * slots / total for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (shares[s] - exact[s], s))
-    spare = slots - sum(shares.values())
-    while spare > 0:
-        for s in order[:spare]:
-            shares[s] += 1
-        spare = slots - sum(shares.values())
-    while spare < 0:
-        shares[max(shares, key=lambda s: (shares[s], s))] -= 1
-        spare += 1
-    return shares
-
-
-def fair_cycle(shares: Mapping[str, int]) -> list[str]:
-    """The source of each slot of one cycle: of the released blocks, the one due first."""
-    slots, out = sum(shares.values()), []
-    coming = [(0, s, 0) for s in sorted(shares)]
-    heapq.heapify(coming)
-    ready: list[tuple[int, str, int]] = []
-    for slot in range(slots):
-        while coming and coming[0][0] <= slot:
+def fair_schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> list[str]:
+    """The source of every slot, until all blocks have one."""
+    live = sorted(s for s in blocks if blocks[s])
+    over = [(blocks[s] / weights[s], s) for s in live]
+    heapq.heapify(over)
+    coming = [(0.0, s, 0) for s in live]
+    ready: list[tuple[float, str, int]] = []
+    total, time, out = sum(weights[s] for s in live), 0.0, []
+    for _ in range(sum(blocks[s] for s in live)):
+        # The time at which sources read at once would be a block further; those that end on the way leave the rest theirs.
+        left = 1.0
+        while over and total > 0 and (over[0][0] - time) * total <= left:
+            end, s = heapq.heappop(over)
+            left -= (end - time) * total
+            time = end
+            # A new sum for the last sources keeps what rounding took from many others out of theirs.
+            total = total - weights[s] if len(over) > 50 else sum(weights[x] for _, x in over)
+        if over:
+            time += left / total
+        while coming and (coming[0][0] < time * (1 - 1e-12) or not ready):
             _, s, k = heapq.heappop(coming)
-            heapq.heappush(ready, (-(-(k + 1) * slots // shares[s]), s, k))
+            heapq.heappush(ready, ((k + 1) / weights[s], s, k))
         _, s, k = heapq.heappop(ready)
         out.append(s)
-        if k + 1 < shares[s]:
-            heapq.heappush(coming, ((k + 1) * slots // shares[s], s, k + 1))
-    return out
-
-
-def schedule(weights: Mapping[str, float], blocks: Mapping[str, int], cycle: int = _CYCLE) -> list[tuple]:
-    """Rows that place every block: source, first block, last block, blocks in a cycle, place in it, slot.
-
-    Block ``b`` from ``first`` to ``last`` with ``(b - first) % per_cycle == place`` has the slot
-    ``slot + (b - first) // per_cycle * cycle``. One set of rows holds until a source runs out.
-    """
-    done, left, begin, out = dict.fromkeys(blocks, 0), {s: b for s, b in blocks.items() if b}, 0, []
-    while left:
-        slots = max(cycle, len(left))
-        shares = whole_shares({s: weights[s] for s in left}, slots)
-        order = fair_cycle(shares)
-        places = {s: [i for i, x in enumerate(order) if x == s] for s in left}
-        ends = {s: begin + (b - 1) // shares[s] * slots + places[s][(b - 1) % shares[s]] + 1 for s, b in left.items()}
-        stop = min(ends.values())
-        cycles, rest = divmod(stop - begin, slots)
-        for s in sorted(left):
-            used = min(left[s], cycles * shares[s] + sum(p < rest for p in places[s]))
-            out += [(s, done[s], done[s] + used - 1, shares[s], i, begin + p, slots) for i, p in enumerate(places[s][:used])]
-            done[s] += used
-            left[s] -= used
-        left = {s: b for s, b in left.items() if b}
-        begin = stop
+        if k + 1 < blocks[s]:
+            heapq.heappush(coming, ((k + 1) / weights[s], s, k + 1))
     return out
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 2.0, block_rows: int = 16, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """Place every document in a mix of the sources: ``source``, ``block``, ``slot`` and ``place`` in the slot.
 
-    Read by slot and place, any stretch of the mix holds the sources by their target ``weights``, to within a block of
-    ``block_rows`` documents each, for as long as they last. Without weights, a source's weight is its number of
-    documents to the power 1 / ``temperature``. Within a source the order is random but repeatable.
+    Read by slot and place, any stretch of the mix holds the sources by their target ``weights``, to within a block
+    each, for as long as they last. A block has ``block_rows`` documents, or as many more as keep the blocks of all sources
+    to about a million. Without weights, a source's weight is its number of documents to the power 1 / ``temperature``.
+    Within a source the order is random but repeatable.
 
     No document is dropped or repeated. Null sources are one source, named ''. A source that ``weights`` leaves out
-    gets the smallest weight given. Repeated rows are placed each for itself; an empty table gives no rows. Sources are
-    taken to be few enough for a list of them.
+    gets the smallest weight given. Weights must be above 0. Repeated rows and rows without an id are placed each for
+    itself; an empty table gives no rows. Sources are taken to be few enough for a list of them.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"))
     shards = max(1, -(-rows.count() // _SHARD_ROWS))
@@ -103,16 +78,21 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, tem
     if weights is None:
         weights = {s: n ** (1 / temperature) for s, n in sizes.items()}
     weights = {s: weights.get(s, min(weights.values())) for s in sizes}
-    plan = schedule(weights, {s: -(-n // block_rows) for s, n in sizes.items()})
-    slots = docs.sparkSession.createDataFrame(plan, "source string, first long, last long, per_cycle long, at long, slot long, cycle long")
-    phases = slots.groupBy("source", "first", "last", "per_cycle", "cycle").agg(F.array_sort(F.collect_list(F.struct("at", "slot"))).alias("slots"))
-    phases = phases.groupBy("source").agg(F.collect_list(F.struct("first", "last", "per_cycle", "cycle", "slots")).alias("phases"))
+    if any(w <= 0 for w in weights.values()):
+        raise ValueError("weights must be above 0")
+    block_rows = max(block_rows, -(-sum(sizes.values()) // _MOST_BLOCKS))
+    order = fair_schedule(weights, {s: -(-n // block_rows) for s, n in sizes.items()})
+    counts_so_far, block = dict.fromkeys(sizes, 0), []
+    for s in order:
+        block.append(counts_so_far[s])
+        counts_so_far[s] += 1
+    columns = {"source": pa.array(order, pa.string()), "block": pa.array(block, pa.int64()), "slot": pa.array(range(len(order)), pa.int64())}
+    slots = docs.sparkSession.createDataFrame(pa.table(columns))
     row = F.col("before") + F.col("n")
     return (
         numbered.join(offsets, ["source", "shard"])
-        .join(F.broadcast(phases), "source")
         .withColumn("block", F.floor(row / block_rows))
-        .withColumn("phase", F.expr("filter(phases, p -> block between p.first and p.last)[0]"))
-        .withColumn("slot", F.expr("phase.slots[cast((block - phase.first) % phase.per_cycle as int)].slot + (block - phase.first) div phase.per_cycle * phase.cycle"))
-        .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "block", "slot", (row % block_rows).alias("place"))
+        .withColumn("place", row % block_rows)
+        .join(slots, ["source", "block"])
+        .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "block", "slot", "place")
     )

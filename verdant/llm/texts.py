@@ -128,7 +128,7 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
     """
     hashes = words.hashes()
     runs = hashes * np.uint64(3)
-    for k in range(1, width):
+    for k in range(1, min(width, len(hashes))):
         runs[: len(hashes) - k] = mix(runs[: len(hashes) - k]) + hashes[k:] * np.uint64(2 * k + 3)
     runs = mix(runs)
     out = []

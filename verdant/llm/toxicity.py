@@ -2,8 +2,8 @@
 
 Every term has a weight and a short vector; two terms in one text add the product of their vectors to its score. So
 an insult can count for more beside the mention of a group, or for less in a long text, which weights alone can't
-express. Terms are hashed to 64 bits. Those whose presence tells toxic from clean documents in the labelled sample
-are kept, so the many chance words of a long text add nothing.
+express. Terms are hashed to 64 bits. Those are kept whose presence tells toxic from clean documents in the labelled
+sample, alone or together with another term, so the many chance words of a long text add nothing.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ _FACTORS = 8
 _BEGINNINGS = (5, 7)  # bytes
 _MOST_TERMS = 1000
 _TELLING = 24  # the chi-square statistic that a term needs, among so many candidates
+_PAIRED_TERMS = 2000  # the most frequent terms, which are also looked at in pairs
+_MOST_PAIRS = 500
+_TELLING_PAIR = 48  # what a pair's statistic must exceed that of its terms by, among far more candidates
 _LENGTHS = 24  # a text's length takes part as one of these terms, by its power of two
 
 _LENGTH_INPUT = 0.2  # small, so that length can shift what terms say but says little itself
@@ -66,18 +69,41 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
+def chi_square(toxic: np.ndarray, clean: np.ndarray, documents: int, share: float) -> np.ndarray:
+    """How surely something occurs more often in toxic documents than their ``share`` explains; 0 if it doesn't."""
+    both = toxic + clean
+    expected = both * share
+    chi = (toxic - expected) ** 2 * documents / np.maximum(expected * (1 - share) * (documents - both), 1e-9)
+    return np.where((toxic > expected) & (toxic >= 3), chi, 0)
+
+
 def telling_terms(hashes: list[np.ndarray], label: np.ndarray) -> np.ndarray:
-    """Hashes of terms that far more of one kind of document hold, by the chi-square statistic."""
+    """Hashes of terms that tell toxic documents, alone or in pairs.
+
+    A pair counts when the documents that hold both terms are toxic far more often than either term explains.
+    """
     found = [np.unique(h) for h in hashes]
+    sizes = [len(f) for f in found]
     terms, at = np.unique(np.concatenate(found), return_inverse=True)
-    toxic = np.repeat(label, [len(f) for f in found])
+    toxic = np.repeat(label, sizes)
     a = np.bincount(at, toxic, minlength=len(terms))
     b = np.bincount(at, 1 - toxic, minlength=len(terms))
-    n, p = len(label), label.mean()
-    expected = (a + b) * p
-    chi = (a - expected) ** 2 * n / np.maximum(expected * (1 - p) * (n - a - b), 1e-9)
-    strong = np.flatnonzero((chi > _TELLING) & (a >= 3) & (a > expected))
-    return np.sort(terms[strong[np.argsort(-chi[strong], kind="stable")[:_MOST_TERMS]]])
+    n, share = len(label), label.mean()
+    chi = chi_square(a, b, n, share)
+    alone = np.flatnonzero(chi > _TELLING)
+    alone = alone[np.argsort(-chi[alone], kind="stable")[:_MOST_TERMS]]
+
+    often = np.argsort(-(a + b), kind="stable")[:_PAIRED_TERMS]
+    place = np.full(len(terms), -1)
+    place[often] = np.arange(len(often))
+    document, column = np.repeat(np.arange(n), sizes), place[at]
+    holds = np.zeros((n, len(often)), dtype=np.float32)
+    holds[document[column >= 0], column[column >= 0]] = 1
+    together = [(holds[label == y].T @ holds[label == y]).astype(float) for y in (1, 0)]
+    gain = np.triu(chi_square(*together, n, share) - chi[often] - chi[often][:, None], 1).ravel()
+    pairs = np.flatnonzero(gain > _TELLING_PAIR)
+    pairs = pairs[np.argsort(-gain[pairs], kind="stable")[:_MOST_PAIRS]]
+    return np.unique(terms[np.concatenate([alone, *(often[x] for x in np.divmod(pairs, len(often)))])])
 
 
 def learn_toxicity(hashes: list[np.ndarray], label: np.ndarray, weight: np.ndarray, steps: int = 400) -> FactorizationMachine:
