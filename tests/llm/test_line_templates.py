@@ -27,6 +27,12 @@ def test_lines_of_one_document_and_different_lines_stay(documents):
     assert texts_after(documents(texts)) == {0: (texts[0], 0), 1: (other, 0)}
 
 
+def test_lines_that_differ_in_words_need_more_documents(documents):
+    texts = [f"in the last quarter our revenue {x} by about one percent" for x in ("rose", "fell", "shrank", "grew", "soared")]
+    assert texts_after(documents(texts[:4])) == {i: (t, 0) for i, t in enumerate(texts[:4])}
+    assert texts_after(documents(texts)) == {0: (texts[0], 0), **{i: ("", 1) for i in range(1, 5)}}
+
+
 def test_rows_of_different_figures_stay(documents):
     rows = ["12 40 7 98 3 51 66 20", "81 5 33 19 74 2 60 47", "price 10 20 30 40 50 60 70", "price 11 21 31 41 51 61 71"]
     assert texts_after(documents([*rows, rows[0]])) == {**{i: (r, 0) for i, r in enumerate(rows)}, 4: ("", 1)}

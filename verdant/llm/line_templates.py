@@ -1,11 +1,13 @@
 """Removing lines and passages that recur across documents, found with a log-template tree.
 
 Passages are cut at words that the text itself chooses, so one that stands inside a longer line, or is broken into
-lines differently, is found as well. In the tree they are treated as lines, but their last words count like the first.
+lines differently, is found as well. There are many of them, so they are only compared as hashes, outside the tree.
 
 The tree has a fixed depth: a line goes to a leaf by its number of words and its leading words. Within a leaf, lines
 that agree in most places are one template, whose other places are variable fields. Words with digits are fields from
-the start, except in lines that consist of them to a larger part, such as rows of a table. A template that occurs in several documents is boilerplate or copied text. Only its first document keeps the line.
+the start, except in lines that consist of them to a larger part, such as rows of a table. A template that occurs in
+several documents is boilerplate or copied text. Only its first document keeps the line. Two documents are enough for
+equal lines, while lines that differ in words need more, as few of them may just as well say different things.
 """
 
 from __future__ import annotations
@@ -59,7 +61,7 @@ class Stretches:
     ends: np.ndarray
     leaf: np.ndarray
     whole: np.ndarray
-    tokens: list[bytes]
+    tokens: list[bytes | None]
 
 
 def stretches(part: TextSlice, min_words: int, with_tokens: bool = True) -> Stretches:
@@ -95,14 +97,10 @@ def stretches(part: TextSlice, min_words: int, with_tokens: bool = True) -> Stre
     leaf = count.astype(np.uint64)
     for k in range(_LEADING):
         leaf = mix(leaf) + np.where(masked, kinds[1][starts + k], kinds[0][starts + k])
-    # A passage's last words are in its key too, so only words between shared ones can differ.
-    inner = np.flatnonzero(number < 0)
-    for k in range(1, _LEADING + 1):
-        leaf[inner] = mix(leaf[inner]) + np.where(masked, kinds[1][stops - k], kinds[0][stops - k])[inner]
     whole = np.where(masked, *(run_hashes(x, starts, stops) for x in kinds[::-1]))
     # One byte tells two words apart well enough where most places of a line must agree.
     short = [np.where(x == _FIELD, 0, x % np.uint64(255) + np.uint64(1)).astype(np.uint8) for x in kinds] if with_tokens else []
-    tokens = [short[m][a:b].tobytes() for m, a, b in zip(masked.astype(int).tolist(), starts, stops)] if with_tokens else []
+    tokens = [short[m][a:b].tobytes() if n >= 0 else None for n, m, a, b in zip(number.tolist(), masked.astype(int).tolist(), starts, stops)] if with_tokens else []
     return Stretches(text, number, begins, ends, mix(leaf).view(np.int64), mix(whole + leaf).view(np.int64), tokens)
 
 
@@ -143,9 +141,10 @@ def find_templates(variants: np.ndarray) -> np.ndarray:
     return out
 
 
-def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Take lines out of ``text`` whose template occurs in ``min_docs`` documents or more, and count them.
+def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8, min_varied_docs: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Take lines and passages out of ``text`` that recur in ``min_docs`` documents or more, and count the lines.
 
+    Lines that differ in some words recur when their template occurs in ``min_varied_docs`` documents or more.
     The document with the smallest id keeps its lines; shorter lines than ``min_words`` stay unless a recurring
     passage covers them, as do lines that recur within one document only. Recurring passages are taken out of
     their lines too. ``dropped_lines`` counts whole lines and is added, or replaced; all other columns stay as they are, and so do all
@@ -153,22 +152,31 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
     are one document; without an id, lines stay. An empty table gives no rows.
     """
 
+    min_varied_docs = max(min_docs, min_varied_docs)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
                 found = stretches(part, min_words)
+                inner = found.number < 0
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(part.first + found.text)),
-                        pa.array(found.number, pa.int32()),
-                        pa.array(found.leaf),
+                        pa.array(found.number, pa.int32(), mask=inner),
+                        pa.array(found.leaf, mask=inner),
                         pa.array(found.whole),
                         pa.array(found.tokens, pa.binary()),
                     ],
                     names=["doc", "line", "leaf", "whole", "tokens"],
                 )
 
-    lines = stored(docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(describe, "doc long, line int, leaf long, whole long, tokens binary"), "lines")
+    found = stored(docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(describe, "doc long, line int, leaf long, whole long, tokens binary"), "lines")
+    passages = found.where("leaf is null").select("doc", "whole")
+    shared = passages.groupBy("whole").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"), F.count("doc").alias("docs"))
+    shared = shared.where(f"keeper < last and docs >= {min_docs}").select("whole", "keeper")
+    copied = passages.join(shared.hint("merge"), "whole").where("doc != keeper").select("doc", "whole")
+
+    lines = found.where("leaf is not null")
     leaves = lines.groupBy("leaf").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("leaf")
     recurring = lines.join(leaves, "leaf")
     # One row for each distinct line and document, then one for each distinct line.
@@ -185,7 +193,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
             for row, t in zip(rows, found):
                 docs_of[t] = docs_of.get(t, 0) + row[2]
                 first_of[t] = min(first_of.get(t, row[3]), row[3])
-            kept = [(r[1], first_of[t]) for r, t in zip(rows, found) if docs_of[t] >= min_docs]
+            # Lines of a rare template can still be equal to others.
+            kept = [(r[1], first_of[t] if docs_of[t] >= min_varied_docs else r[3]) for r, t in zip(rows, found) if r[2] >= min_docs or docs_of[t] >= min_varied_docs]
             return pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], names=["whole", "keeper"])
 
         for batch in batches:
@@ -198,7 +207,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
 
     ordered = variants.select("leaf", "whole", "docs", "doc", "tokens").repartition("leaf").sortWithinPartitions("leaf", F.desc("docs"), "whole")
     templates = ordered.mapInArrow(group, "whole long, keeper long")
-    drops = recurring.join(templates, "whole").where("doc != keeper").groupBy("doc").agg(F.collect_set("whole").alias("_drop"))
+    repeated = recurring.join(templates, "whole").where("doc != keeper").select("doc", "whole")
+    drops = repeated.unionByName(copied).groupBy("doc").agg(F.collect_set("whole").alias("_drop"))
     joined = docs.select(F.col(id_col).cast("long").alias("doc"), F.struct("*").alias("row")).join(drops, "doc", "left")
 
     def shorten(texts: pa.Array, drops: pa.Array) -> pa.Array:
