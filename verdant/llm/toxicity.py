@@ -23,7 +23,7 @@ _FACTORS = 8
 _BEGINNINGS = (5, 7)  # bytes
 _MOST_TERMS = 1000
 _TELLING = 24  # the chi-square statistic that a term needs, among so many candidates
-_PAIRED_TERMS = 2000  # the most frequent terms, which are also looked at in pairs
+_PAIRED_TERMS = 1000  # the most frequent terms, which are also looked at in pairs
 _MOST_PAIRS = 500
 _TELLING_PAIR = 48  # what a pair's statistic must exceed that of its terms by, among far more candidates
 _LENGTHS = 24  # a text's length takes part as one of these terms, by its power of two
@@ -77,12 +77,11 @@ def chi_square(toxic: np.ndarray, clean: np.ndarray, documents: int, share: floa
     return np.where((toxic > expected) & (toxic >= 3), chi, 0)
 
 
-def telling_terms(hashes: list[np.ndarray], label: np.ndarray) -> np.ndarray:
-    """Hashes of terms that tell toxic documents, alone or in pairs.
+def telling_terms(found: list[np.ndarray], label: np.ndarray) -> np.ndarray:
+    """Hashes of terms that tell toxic documents, alone or in pairs, from the different terms of each document.
 
     A pair counts when the documents that hold both terms are toxic far more often than either term explains.
     """
-    found = [np.unique(h) for h in hashes]
     sizes = [len(f) for f in found]
     terms, at = np.unique(np.concatenate(found), return_inverse=True)
     toxic = np.repeat(label, sizes)
@@ -99,20 +98,23 @@ def telling_terms(hashes: list[np.ndarray], label: np.ndarray) -> np.ndarray:
     document, column = np.repeat(np.arange(n), sizes), place[at]
     holds = np.zeros((n, len(often)), dtype=np.float32)
     holds[document[column >= 0], column[column >= 0]] = 1
-    together = [(holds[label == y].T @ holds[label == y]).astype(float) for y in (1, 0)]
+    together = [holds[label == y].T @ holds[label == y] for y in (1, 0)]
     gain = np.triu(chi_square(*together, n, share) - chi[often] - chi[often][:, None], 1).ravel()
     pairs = np.flatnonzero(gain > _TELLING_PAIR)
     pairs = pairs[np.argsort(-gain[pairs], kind="stable")[:_MOST_PAIRS]]
     return np.unique(terms[np.concatenate([alone, *(often[x] for x in np.divmod(pairs, len(often)))])])
 
 
-def learn_toxicity(hashes: list[np.ndarray], label: np.ndarray, weight: np.ndarray, steps: int = 400) -> FactorizationMachine:
-    """Fit the machine to the labels by gradient descent on the weighted logistic loss."""
-    terms = telling_terms(hashes, label)
+def learn_toxicity(found: list[np.ndarray], times: list[np.ndarray], label: np.ndarray, weight: np.ndarray, steps: int = 400) -> FactorizationMachine:
+    """Fit the machine to the labels by gradient descent on the weighted logistic loss.
+
+    ``found`` has the different terms of each document and ``times`` how often each occurs.
+    """
+    terms = telling_terms(found, label)
     pick = np.random.default_rng(11)
     width = len(terms) + _LENGTHS
     model = FactorizationMachine(terms, -2.0, np.zeros(width), pick.normal(0, 0.05, (width, _FACTORS)))
-    x = np.concatenate([model.inputs(h, np.array([0, len(h)])) for h in hashes])
+    x = np.concatenate([model.inputs(np.repeat(f, t), np.array([0, t.sum()])) for f, t in zip(found, times)])
     weight = weight / weight.sum()
     values = [np.array([model.bias]), model.weights, model.factors]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
@@ -139,16 +141,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
 
     def collect_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [h[a:b].view(np.int64) for h, rows in text_terms(batch.column(1)) for a, b in zip(rows[:-1], rows[1:])]
-            yield with_id(batch, terms=pa.array(found, pa.list_(pa.int64())))
+            found = [np.unique(h[a:b], return_counts=True) for h, rows in text_terms(batch.column(1)) for a, b in zip(rows[:-1], rows[1:])]
+            terms = pa.array([f.view(np.int64) for f, _ in found], pa.list_(pa.int64()))
+            yield with_id(batch, terms=terms, times=pa.array([t for _, t in found], pa.list_(pa.int32())))
 
-    learned = sample.select(F.col("label").cast("int"), "text").mapInArrow(collect_terms, "label int, terms array<long>").toArrow()
+    learned = sample.select(F.col("label").cast("int"), "text").mapInArrow(collect_terms, "label int, terms array<long>, times array<int>").toArrow()
     label = learned.column("label").to_numpy()
     if not {0, 1} <= set(label):
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    hashes = [x.values.to_numpy().view(np.uint64) for x in learned.column("terms")]
+    terms, times = ([x.values.to_numpy() for x in learned.column(c)] for c in ("terms", "times"))
+    terms = [t.view(np.uint64) for t in terms]
     weight = np.array([counts[y] / (label == y).sum() for y in (0, 1)])[label]
-    model = learn_toxicity(hashes, label.astype(float), weight)
+    model = learn_toxicity(terms, times, label.astype(float), weight)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
