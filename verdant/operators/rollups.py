@@ -4,8 +4,10 @@ Rollups keep mergeable partial states only: counts and sums add up, an
 average is stored as its sum and count, and distinct users are stored as
 exact bitmaps per (day, group, id bucket): ``bitmap_or_agg`` merges any set of
 days and ``bitmap_count`` gives the exact distinct count, bucket by bucket.
-Medians cannot be rebuilt from such states and are always answered from
-detail rows.
+Exact medians cannot be rebuilt from such states and are always answered from
+detail rows. Where a small error will do, quantile sketches of the order values
+and theta sketches of the customers are stored per day and partner. They merge
+over any days, and theta sketches also intersect.
 """
 
 from __future__ import annotations
@@ -75,6 +77,51 @@ def baskets_product_partner_daily(mart_baskets: DataFrame, anchor, as_of) -> Dat
     )
 
 
+# Sizes of the sketches. Ranks are off by less than a hundredth, numbers of customers by a few hundredths at most.
+_QUANTILE_K = 1000
+_CUSTOMERS_LG_K = 14
+
+
+def order_value_sketches(mart_orders: DataFrame, anchor, as_of) -> DataFrame:
+    """Per (shifted day, partner): orders and a mergeable sketch of their values."""
+    return mart_orders.groupBy(shifted_day("order_date", anchor, as_of).alias("day"), "partner_name").agg(
+        F.count("order_id").alias("count_of_order_id"),
+        F.kll_sketch_agg_double(F.col("basket_total").cast("double"), _QUANTILE_K).alias("value_sketch"),
+    )
+
+
+def customer_sketches(mart_orders: DataFrame, anchor, as_of) -> DataFrame:
+    """Per (shifted day, partner): a mergeable sketch of the customers who ordered."""
+    named = mart_orders.where("partner_name is not null")
+    return named.groupBy(shifted_day("order_date", anchor, as_of).alias("day"), "partner_name").agg(
+        F.theta_sketch_agg("user_id", _CUSTOMERS_LG_K).alias("customer_sketch")
+    )
+
+
+def order_value_percentiles(daily: DataFrame) -> DataFrame:
+    """Median and ninth decile of the order values per month and partner, from the daily sketches alone."""
+    merged = daily.groupBy(F.trunc(F.col("day"), "month").alias("month"), "partner_name").agg(
+        F.sum("count_of_order_id").cast("long").alias("count_of_order_id"), F.kll_merge_agg_double("value_sketch", _QUANTILE_K).alias("_sketch")
+    )
+
+    def below(share: float) -> Column:
+        return F.kll_sketch_get_quantile_double("_sketch", F.lit(share)).cast("decimal(18,2)")
+
+    return merged.select("month", "partner_name", "count_of_order_id", below(0.5).alias("median_basket_total"), below(0.9).alias("p90_basket_total"))
+
+
+def partner_customer_overlap(daily: DataFrame) -> DataFrame:
+    """Customers whom two partners share in each quarter, estimated from the daily sketches alone.
+
+    Partners are a small fixed catalogue, so each quarter has few of them to pair up.
+    """
+    merged = daily.groupBy(F.trunc(F.col("day"), "quarter").alias("quarter"), "partner_name").agg(F.theta_union_agg("customer_sketch", _CUSTOMERS_LG_K).alias("customers"))
+    a, b = (merged.select("quarter", F.col("partner_name").alias(f"partner_{x}"), F.col("customers").alias(f"_{x}")) for x in "ab")
+    pairs = a.join(b, "quarter").where("partner_a < partner_b")
+    size = F.theta_sketch_estimate
+    return pairs.select("quarter", "partner_a", "partner_b", size("_a").alias("customers_a"), size("_b").alias("customers_b"), size(F.theta_intersection("_a", "_b")).alias("shared_customers"))
+
+
 def support_monthly_from_rollup(daily: DataFrame, user_bitmaps: DataFrame) -> DataFrame:
     """Monthly ticket metrics per reason, merged exactly from the daily states."""
     month = F.trunc(F.col("day"), "month").alias("month")

@@ -293,6 +293,16 @@ def weekly_signups_from_rollup(spark, raw_dir):
     return R.weekly_signups_from_rollup(_wh(spark, raw_dir).rollup("users_daily_by_browser", ANCHOR, AS_OF))
 
 
+def order_value_percentiles(spark, raw_dir):
+    """Typical and large order values per partner and month, answered from stored daily sketches."""
+    return R.order_value_percentiles(_wh(spark, raw_dir).rollup("order_value_sketches", ANCHOR, AS_OF))
+
+
+def partner_customer_overlap(spark, raw_dir):
+    """Customers whom two partners share in each quarter, answered from stored daily sketches."""
+    return R.partner_customer_overlap(_wh(spark, raw_dir).rollup("customer_sketches", ANCHOR, AS_OF))
+
+
 def refresh_daily_rollups(spark, raw_dir):
     return _wh(spark, raw_dir).refresh_rollups()
 

@@ -34,6 +34,8 @@ ROLLUPS = {
     "support_requests_daily_users": (R.support_daily_user_bitmaps, "mart_support_requests"),
     "orders_partner_daily": (R.orders_partner_daily, "mart_orders"),
     "baskets_product_partner_daily": (R.baskets_product_partner_daily, "mart_baskets"),
+    "order_value_sketches": (R.order_value_sketches, "mart_orders"),
+    "customer_sketches": (R.customer_sketches, "mart_orders"),
 }
 
 # In the set of a thinning warehouse, the version of the unthinned orders that it is made from.
