@@ -22,11 +22,12 @@ from verdant.operators.baskets import basket_total, explode_basket, thin_unpopul
 from verdant.operators.lookups import is_small, lookup_map
 from verdant.operators.numbering import gap_free_ids
 from verdant.operators.skew import join_splitting_hot_keys
+from verdant.session import target_partitions
 from verdant.sources.raw import distinct_rows
 from verdant.sources.schemas import MONEY
 
 DEFAULT_CUTOFF = dt.datetime(2027, 1, 1)
-_ORDERS_PER_RANGE = 100_000
+_RANGES_PER_PARTITION = 4
 DEFAULT_SEED = 11
 
 ORDER_COLUMNS = [
@@ -167,10 +168,12 @@ def basket_items(orders: DataFrame, products: DataFrame, keep: tuple[str, ...] =
 
     An empty or NULL list gives one row with a NULL SKU and price. Order ids run from 1 without gaps, so a running sum
     of basket sizes, within ranges of ids and then over the ranges, gives each order its first number. Only orders are
-    shuffled, never their items.
+    shuffled, never their items. There are a few ranges for every partition of the session, whatever the number of
+    orders, which should be a stored table, as they are counted first.
     """
     catalogue = prepare_products(products)
-    sized = orders.select("order_id", "ordered_product_skus", "basket_total", *keep, F.floor(F.col("order_id") / _ORDERS_PER_RANGE).alias("_range"))
+    per_range = orders.count() // (_RANGES_PER_PARTITION * target_partitions(orders.sparkSession)) + 1
+    sized = orders.select("order_id", "ordered_product_skus", "basket_total", *keep, F.floor(F.col("order_id") / per_range).alias("_range"))
     sized = sized.withColumn("_rows", F.greatest(F.size("ordered_product_skus"), F.lit(1)))
     earlier = (Window.unboundedPreceding, -1)
     ranges = sized.groupBy("_range").agg(F.sum("_rows").alias("_n"))

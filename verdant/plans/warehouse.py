@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.functions.calendar import as_datetime, shift_seconds
+from verdant.functions.calendar import as_datetime, ntz, shift_seconds
 from verdant.operators import rollups as R
 from verdant.operators.skew import hot_keys
 from verdant.plans import marts as M
@@ -40,6 +40,15 @@ ROLLUPS = {
 
 # In the set of a thinning warehouse, the version of the unthinned orders that it is made from.
 _SOURCE = "unthinned_orders"
+# In every set, the cut-off that its tables reach.
+_REACHED = "cutoff"
+
+# Marts that grow by whole days, each with its time column.
+_DATED = {
+    "mart_orders": "order_date",
+    "mart_baskets": "order_date",
+    "mart_support_requests": "request_date",
+}
 
 
 class Warehouse:
@@ -74,6 +83,12 @@ class Warehouse:
     def raw(self) -> dict[str, DataFrame]:
         return self._read_raw(self.spark, self.raw_folder)
 
+    @property
+    def reached(self) -> dt.datetime:
+        """The cut-off that the stored tables reach: the given one, or a later one that they were advanced to."""
+        stored = self.version(_REACHED)
+        return max(self.cutoff, dt.datetime.fromisoformat(stored)) if stored else self.cutoff
+
     @property
     def _follows(self) -> "Warehouse | None":
         """The unthinned warehouse whose numbering and other tables a thinning one shares."""
@@ -98,14 +113,16 @@ class Warehouse:
             return
 
         # The busy accounts, found once from the raw orders and shared by every join to users.
+        cutoff = self.reached
+        draft.versions[_REACHED] = cutoff.isoformat()
         hot = draft.replace(hot_keys(raw["order_batches"], "user_id"), "hot_users")
-        orders = P.prepare_orders(raw["order_batches"], raw["users"], raw["products"], raw["partners"], self.cutoff, self.thin, self.seed, hot)
+        orders = P.prepare_orders(raw["order_batches"], raw["users"], raw["products"], raw["partners"], cutoff, self.thin, self.seed, hot)
         orders = draft.replace(orders, "orders")
         draft.write(P.prepare_users(raw["users"]), "users")
         draft.write(P.prepare_products(raw["products"]), "products")
         draft.write(P.prepare_partners(raw["partners"]), "partners")
         draft.write(P.basket_items(orders, raw["products"]), "baskets")
-        draft.write(P.prepare_support_requests(raw["request_batches"], orders, self.cutoff), "support_requests")
+        draft.write(P.prepare_support_requests(raw["request_batches"], orders, cutoff), "support_requests")
 
     def _build_marts(self, draft: SetDraft) -> None:
         """Make the five marts from the base tables of the same set."""
@@ -194,6 +211,77 @@ class Warehouse:
                 self._build_rollups(draft)
             draft.commit()
 
+    def advance(self, cutoff) -> DataFrame:
+        """Carry the stored tables forward to a later cut-off by adding the rows of the new days only.
+
+        Numbering follows time, so new orders, items and tickets continue it and earlier rows stay as they are. Each
+        table gains one part; all parts are committed together, so readers see the new days everywhere or nowhere, and
+        a run that stopped is simply run again. Both cut-offs must be midnights, because rollups hold whole days. Raw
+        rows dated before the stored cut-off that arrive late need a :meth:`refresh`, which also joins the parts.
+
+        One row per mart or rollup and day that gained rows, with their number (``rows_added``).
+        """
+        if self.thin:
+            raise ValueError("thinned tables follow the unthinned ones: advance those")
+        cutoff = as_datetime(cutoff)
+        with self._lock:
+            self.ensure_marts()
+            committed = False
+            while not committed:
+                since = self.reached
+                if since >= cutoff:
+                    return self.spark.createDataFrame([], "table_name string, day date, rows_added bigint")
+                if since.time() != dt.time() or cutoff.time() != dt.time():
+                    raise ValueError(f"tables can't be advanced from {since} to {cutoff}: both must be midnights")
+                draft = self.tables.draft(keep=True)
+                added = self._add_days(draft, since, cutoff)
+                committed = draft.commit()
+        out = None
+        for name, (rows, day) in added.items():
+            part = rows.groupBy(F.to_date(day).alias("day")).agg(F.count(F.lit(1)).alias("rows_added"))
+            part = part.select(F.lit(name).alias("table_name"), "day", "rows_added")
+            out = part if out is None else out.unionByName(part)
+        return out
+
+    def _add_days(self, draft: SetDraft, since: dt.datetime, cutoff: dt.datetime) -> dict[str, tuple[DataFrame, str]]:
+        """Append the days from ``since`` to ``cutoff`` to all tables; the new rows of marts and rollups with their time column."""
+        raw, hot = self.raw, draft.read("hot_users")
+        draft.versions[_REACHED] = cutoff.isoformat()
+        stored = {name: draft.read(name).count() for name in ("orders", "baskets", "support_requests")}
+
+        def later(name: str, column: str) -> DataFrame:
+            return raw[name].filter(F.col(column) >= ntz(since))
+
+        def continued(df: DataFrame, column: str, after: str) -> DataFrame:
+            return df.withColumn(column, (F.col(column).cast("long") + stored[after]).cast(df.schema[column].dataType))
+
+        draft.write(P.prepare_products(raw["products"]), "products")
+        draft.write(P.prepare_partners(raw["partners"]), "partners")
+        accounts = P.prepare_users(raw["users"]).join(draft.read("users").select("user_id"), "user_id", "left_anti")
+        draft.append(M.mart_users(draft.append(accounts, "users")), "mart_users")
+        draft.versions.pop("users_daily_by_browser", None)  # new accounts may have any sign-up day; made anew when read
+
+        orders = P.prepare_orders(later("order_batches", "order_date"), raw["users"], raw["products"], raw["partners"], cutoff, False, self.seed, hot)
+        orders = draft.append(continued(orders, "order_id", "orders"), "orders")
+        draft.append(continued(P.basket_items(orders, raw["products"]), "basket_item_id", "baskets"), "baskets")
+        tickets = P.prepare_support_requests(later("request_batches", "request_date"), draft.read("orders"), cutoff)
+        tickets = draft.append(continued(tickets, "request_id", "support_requests"), "support_requests")
+
+        users, products, partners = draft.read("users"), draft.read("products"), draft.read("partners")
+        marts = {
+            "mart_orders": M.mart_orders(orders, users, partners, hot),
+            "mart_baskets": continued(M.mart_baskets(orders, products, partners), "item_id", "baskets"),
+            "mart_support_requests": M.mart_support_requests(tickets, draft.read("orders"), partners, users, hot),
+        }
+        added = {name: (draft.append(mart.sortWithinPartitions(_DATED[name]), name), _DATED[name]) for name, mart in marts.items()}
+        draft.append(M.mart_orders_no_preagg(added["mart_orders"][0]), "mart_orders_no_preagg")
+        for name, (build, source) in ROLLUPS.items():
+            if name in draft.versions and source in added:
+                rows = draft.append(build(added[source][0], since, since), name)
+                if name in ROLLUP_NAMES:
+                    added[name] = (rows, "day")
+        return added
+
     def refresh_marts(self) -> DataFrame:
         """Rebuild the base tables and marts; one row per mart with its stored row count."""
         self.refresh()

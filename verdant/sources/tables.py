@@ -7,7 +7,8 @@ job stopped mid-write leaves the previous version in place. A rerun simply
 commits a newer version.
 
 Tables that belong together are committed as a :class:`TableSet`: its manifest
-names one version of each, and a new one appears only when all are written.
+names one version of each, and a new one appears only when all are written. A
+table that grows may consist of several versions, read together as its parts.
 """
 
 from __future__ import annotations
@@ -86,8 +87,10 @@ class TableStore:
         writer.save(path)
         return path
 
-    def read_version(self, name: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}/{version}")
+    def read_version(self, name: str, version: str | list[str]) -> DataFrame:
+        """A committed version, or the rows of several that are parts of one table."""
+        parts = [version] if isinstance(version, str) else version
+        return self.spark.read.parquet(*(f"{self.root}/{name}/{part}" for part in parts))
 
     def read(self, name: str, fmt: str = "parquet") -> DataFrame:
         return self.spark.read.format(fmt).load(self.location(name))
@@ -115,8 +118,8 @@ class TableSet:
         names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
         return max((n for n in names if n.endswith(".json") and n[0].isdigit()), default="")
 
-    def versions(self, manifest: str | None = None) -> dict[str, str]:
-        """The version of each table in a manifest, the newest by default."""
+    def versions(self, manifest: str | None = None) -> dict[str, str | list[str]]:
+        """The version of each table in a manifest, the newest by default; a list for a table of several parts."""
         manifest = self.newest() if manifest is None else manifest
         if not manifest:
             return {}
@@ -156,6 +159,14 @@ class SetDraft:
         self.write(df, name)
         return self.read(name)
 
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """Add rows as one more part of a table, leaving the others as they are, and return the new rows as stored."""
+        before = self.versions[name]
+        self.write(df, name)
+        added = self.versions[name]
+        self.versions[name] = [*([before] if isinstance(before, str) else before), added]
+        return self._set.store.read_version(name, added)
+
     def commit(self) -> bool:
         """Make the set the newest one.
 
