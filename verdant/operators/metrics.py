@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.measures import profit_margin, safe_ratio
+from verdant.operators.skew import join_splitting_hot_keys
 
 
 @dataclass(frozen=True)
@@ -161,3 +162,27 @@ def metric_query(
     for k, spec in medians.items():
         out = null_safe_join(out, exact_median(rows, names, spec.value, k), names)
     return out.select(*names, *metrics.keys())
+
+
+def related_metric_query(
+    df: DataFrame,
+    related: DataFrame,
+    key: str,
+    dims: list[str],
+    metrics: dict[str, Column | KeyedSum | ExactMedian],
+    related_metrics: dict[str, Column | KeyedSum | ExactMedian],
+) -> DataFrame:
+    """Metrics of two tables side by side, grouped by fields of the first.
+
+    Rows of ``related`` belong to the groups of the ``df`` rows with their ``key``: tickets to the partner, browser or
+    products of their order, orders to the browser of their customer. Every row counts once per group on its own side,
+    however many rows it meets on the other. Groups without related rows have NULL in all ``related_metrics``, counts
+    included; related rows whose key is NULL or unknown are in no group. Columns of the same name in both tables don't
+    clash.
+    """
+    fields = {f"_group_{i}": d for i, d in enumerate(dims)}
+    group = F.struct(*(F.col(d).alias(g) for g, d in fields.items()))
+    groups = df.groupBy(F.col(key).alias("_key")).agg(F.collect_set(group).alias("_groups"))
+    members = join_splitting_hot_keys(related, groups, key, "_key", "inner").select(*related.columns, F.inline("_groups"))
+    found = metric_query(members, list(fields), related_metrics).withColumnsRenamed(fields)
+    return null_safe_join(metric_query(df, dims, metrics), found, dims).select(*dims, *metrics, *related_metrics)

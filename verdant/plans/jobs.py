@@ -16,7 +16,7 @@ from verdant.operators import rollups as R
 from verdant.operators.baskets import thin_unpopular_products as _thin
 import datetime as _dt
 
-from verdant.plans import checks
+from verdant.plans import checks, forecast
 from verdant.plans import generate as G
 from verdant.plans import prepare as P
 from verdant.plans import reports as rep
@@ -236,6 +236,15 @@ def partner_scorecard_with_support(spark, raw_dir):
     return rep.partner_scorecard_with_support(_mart(spark, raw_dir, "mart_orders"), _mart(spark, raw_dir, "mart_support_requests"))
 
 
+def support_drivers(spark, raw_dir):
+    return rep.support_drivers(*(_mart(spark, raw_dir, m) for m in ("mart_orders", "mart_baskets", "mart_support_requests")))
+
+
+def forecast_partner_orders(spark, raw_dir):
+    """Expected daily orders for four weeks, beside the same forecast for the last four."""
+    return forecast.forecast_partner_orders(_mart(spark, raw_dir, "mart_orders"), CUTOFF)
+
+
 def product_revenue_by_month(spark, raw_dir):
     return rep.product_revenue_by_month(_mart(spark, raw_dir, "mart_baskets"), ANCHOR, AS_OF)
 
@@ -385,6 +394,12 @@ def export_base_tables_csv(spark, raw_dir):
     return csv_tables.export_base_tables_csv(_base_tables(spark, raw_dir), scratch_path(spark, "csv"))
 
 
+def export_orders_in_time_order(spark, raw_dir, folder: str | None = None, rows_per_file: int = 10_000):
+    """All orders as CSV files of limited size that a loader can take by name, oldest first."""
+    orders, folder = _wh(spark, raw_dir).base("orders"), folder or scratch_path(spark, "orders-in-order")
+    return csv_tables.export_csv_in_order(orders, "orders", "order_id", "order_date", folder, rows_per_file)
+
+
 def load_base_tables_csv(spark, raw_dir):
     tables = _base_tables(spark, raw_dir)
     folder = scratch_path(spark, "csv")

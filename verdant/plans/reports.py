@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions import calendar as cal
 from verdant.functions import measures as ms
-from verdant.operators.metrics import metric_query, orders_metrics, support_metrics, users_metrics, baskets_metrics
+from verdant.operators.metrics import metric_query, orders_metrics, related_metric_query, support_metrics, users_metrics, baskets_metrics
 
 DEFAULT_ANCHOR = dt.datetime(2027, 1, 1)
 DEFAULT_AS_OF = dt.datetime(2027, 1, 8)
@@ -329,6 +329,39 @@ def partner_scorecard_with_support(mart_orders: DataFrame, mart_support: DataFra
     )
 
 
+def support_drivers(mart_orders: DataFrame, mart_baskets: DataFrame, mart_support: DataFrame) -> DataFrame:
+    """Tickets per order and satisfaction for each product, partner, referrer, browser and shipping country.
+
+    An order belongs to every different product in it. The other fields have one value an order, so that they are
+    counted together, by their combinations, and then added up for each field.
+    """
+    fields = ["partner_name", "referrer", "browser", "shipping_country"]
+    orders = {"_orders": F.count("order_id")}
+    tickets = {
+        "_ticketed": F.count_distinct("order_id"),
+        "_tickets": F.count("request_id"),
+        "_stars": F.sum("feedback_rating"),
+        "_rated": F.count("feedback_rating"),
+    }
+    sums = [F.sum(c).alias(c) for c in (*orders, *tickets)]
+    combined = related_metric_query(mart_orders, mart_support, "order_id", fields, orders, tickets)
+    named = F.inline(F.array(*(F.struct(F.lit(f).alias("dimension"), F.col(f).alias("value")) for f in fields)))
+    single = combined.select(*orders, *tickets, named).groupBy("dimension", "value").agg(*sums)
+    contents = mart_baskets.select("order_id", "product_name").distinct()
+    products = related_metric_query(contents, mart_support, "order_id", ["product_name"], orders, tickets)
+    products = products.select(F.lit("product_name").alias("dimension"), F.col("product_name").alias("value"), *orders, *tickets)
+    count = F.coalesce("_tickets", F.lit(0)).cast("long")
+    return single.unionByName(products).select(
+        "dimension",
+        "value",
+        F.col("_orders").alias("count_of_order_id"),
+        F.coalesce("_ticketed", F.lit(0)).cast("long").alias("ticketed_orders"),
+        count.alias("count_of_request_id"),
+        ms.safe_ratio(count, F.col("_orders"), 2, 1000.0).alias("tickets_per_1000_orders"),
+        (F.col("_stars") / F.nullif("_rated", F.lit(0))).alias("average_of_feedback_rating"),
+    )
+
+
 # --- users mart -------------------------------------------------------------------
 
 

@@ -79,6 +79,30 @@ def export_base_tables_csv(tables: dict[str, DataFrame], folder: str) -> DataFra
     return out
 
 
+def export_csv_in_order(df: DataFrame, name: str, id_col: str, time_col: str, folder: str, rows_per_file: int = 10_000) -> DataFrame:
+    """Write a base table whose ids run from 1 in time order as CSV files that follow that order.
+
+    The first file by name holds the first ``rows_per_file`` rows, and so on; only the last may hold fewer. A row's id
+    tells its file, so one shuffle deals out the rows, and each task sorts and writes one file. The folder must be new:
+    files of two runs never mix. Names sort as text up to 100,000 files; a table that needs more is refused, so ask for
+    longer files then. An empty table gives no row here.
+
+    One row per file, read back: ``file_number``, ``file_name``, ``rows_written`` and the times of its first and last row.
+    """
+    files = max(1, -(-df.count() // rows_per_file))
+    if files > 100_000:
+        raise ValueError(f"{files} files are too many for names in order; write more than {rows_per_file} rows per file")
+    number = F.floor((F.col(id_col) - 1) / rows_per_file).cast("int")
+    write_csv_table(to_csv_columns(df, name).repartitionById(files, number).sortWithinPartitions(id_col), folder)
+    written = df.sparkSession.read.options(**_COMMON).schema(csv_schema(name)).csv(folder)
+    return written.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
+        F.ceil(F.min(id_col) / rows_per_file).cast("int").alias("file_number"),
+        F.count(F.lit(1)).alias("rows_written"),
+        F.min_by(time_col, id_col).alias(f"first_{time_col}"),
+        F.max_by(time_col, id_col).alias(f"last_{time_col}"),
+    ).select("file_number", "file_name", "rows_written", f"first_{time_col}", f"last_{time_col}")
+
+
 def _comparable(df: DataFrame, name: str) -> DataFrame:
     """Compare JSON address text by value."""
     if name == "users":
