@@ -4,7 +4,7 @@ import re
 from collections import Counter
 
 from verdant.llm.personal_data import passes_luhn, passes_mod_97, personal_data_summary, personal_spans
-from verdant.llm.quality_rules import quality_rule_report
+from verdant.llm.quality_rules import RULES, apply_quality_rules, cheapest_order, quality_rule_report
 
 from .conftest import words_of
 
@@ -55,6 +55,16 @@ def test_account_numbers_end_where_their_country_says():
     assert [s[:3] for s in personal_spans(other + " EUR") if s[0] == "iban"] == [("iban", 0, len(other))]
 
 
+def test_secrets_need_a_random_look_and_a_word_that_says_so():
+    """The tokens and keys are made up for the test."""
+    code = "9f3a77c01be24d5586aa"
+    for before, after in (('token = "', '"'), ("API_KEY: ", ""), ("", " is the new password"), ("Authorization: Bearer ", "\n")):
+        found = [(a, b) for kind, a, b, _ in personal_spans(before + code + after) if kind == "secret"]
+        assert found and found[0][1] - found[0][0] >= len(code), before
+    for clean in (f"commit {code} mends the build", "key dates: spring-garden-market-2026", "token " + "a" * 40, "key 1234567890123456789012", "auth/users/settings/page2"):
+        assert "secret" not in [s[0] for s in personal_spans(clean)], clean
+
+
 def measured(text):
     words = words_of(text)
     runs = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
@@ -76,3 +86,35 @@ def test_quality_measures(documents):
         assert not (got[i].base_failed and got[i].kept)
     assert got[len(texts) - 1].kept
     assert quality_rule_report(documents([])).count() == 0
+
+
+def test_callers_columns_stay(documents):
+    """Columns that have the names of the working steps come back unchanged, the text too."""
+    docs = documents([None, "one two"], extra=("words", "lines", "runs"))
+    judged = apply_quality_rules(docs)
+    assert judged.select(docs.columns).exceptAll(docs).isEmpty()
+    assert not [c for c in judged.columns if c.startswith("_")]
+
+
+def test_verdicts_equal_plain_rules(documents):
+    """Each text breaks one rule, or none."""
+    plain = " ".join(f"plant{i} stands" for i in range(30))
+    texts = {
+        plain: True,
+        " ".join("a" for _ in range(7)) + " " + " ".join(chr(98 + i % 20) for i in range(30)): False,
+        plain + " ####### |||": False,
+        plain.upper(): False,
+        plain + "!" * 40: False,
+        " ".join(str(10_000 + i) for i in range(60)): False,
+        "\n".join([*plain.split(" "), *["again"] * 40]): False,
+    }
+    got = {r.doc_id: r.kept for r in apply_quality_rules(documents(list(texts))).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_rules_are_ordered_by_what_earlier_ones_leave():
+    """The second rule rejects much, but hardly more than the first has already done."""
+    rejected = {("wide", "overlap"): 50, ("wide",): 10, ("overlap",): 1, ("other",): 5, (): 34}
+    assert cheapest_order(rejected, {"overlap": 1.0, "wide": 1.0, "other": 1.0}) == ["wide", "other", "overlap"]
+    assert cheapest_order(rejected, {"overlap": 0.1, "wide": 9.0, "other": 0.1})[0] == "overlap"
+    assert sorted(cheapest_order({}, dict.fromkeys(RULES, 1.0))) == sorted(RULES)

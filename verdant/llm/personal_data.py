@@ -1,4 +1,7 @@
-"""Finding personal data: patterns propose spans, checksums confirm them, and words nearby adjust their score."""
+"""Finding personal data: patterns propose spans, checksums confirm them, and words nearby adjust their score.
+
+Secrets, such as access tokens and keys, have no checksum; there the mix of letters and digits takes its place.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Kinds in the order in which results list them. The first four are always reported once their own check passes.
 PLAIN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*PLAIN_KINDS, "iban", "ssn")
+KINDS = (*PLAIN_KINDS, "iban", "ssn", "secret")
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -22,6 +25,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}")
 _ACCOUNT_OF = {n: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in range(34, 14, -1)}
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+_SECRET = re.compile(r"[A-Za-z0-9+/_=-]{16,}+")
+_SWITCH = re.compile(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
 # Countries by the length of their international account numbers.
@@ -41,10 +46,11 @@ CONTEXT = {
     "phone": ("phone", "call", "tel", "mobile", "fax"),
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
     "ssn": ("ssn", "social security"),
+    "secret": ("token", "secret", "passw", "key", "credential", "auth", "bearer"),
 }
 _NEARBY = 40
 # Score of a span without a context word, how much such a word adds, and the score that a span needs.
-_ALONE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "ssn": 0.3}
+_ALONE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "ssn": 0.3, "secret": 0.3}
 _CONTEXT_ADDS = 0.3
 _NEEDED = 0.5
 
@@ -60,6 +66,14 @@ def passes_mod_97(code: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def looks_random(code: str) -> bool:
+    """Whether letters and digits alternate as often as in random codes: at least once in eight characters.
+
+    Names, paths and dates joined by hyphens seldom do.
+    """
+    return 8 * len(_SWITCH.findall(code)) >= len(code)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses from left to right: the characters before each @ and the domain after it."""
     free, at = 0, text.find("@")
@@ -114,6 +128,7 @@ def propose(text: str) -> Iterator[tuple[str, int, int]]:
                 yield "phone", *m.span()
     yield from (("iban", *x) for x in _accounts(text))
     yield from (("ssn", *m.span()) for m in _SSN.finditer(text))
+    yield from (("secret", *m.span()) for m in _SECRET.finditer(text) if looks_random(m[0]))
 
 
 def personal_spans(text: str) -> list[tuple[str, int, int, float]]:

@@ -17,15 +17,19 @@ from verdant.llm.storage import stored
 
 _SPACE = r"[\\x20\\x09-\\x0D]"
 _WINDOW = 8
+_ROUNDS = 20
+_LEAST_SECONDS = 0.001
+
+_BASE_FAILED = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
 
 # Rules over the measures and the text; true rejects a document that passed the base rules.
 RULES = {
     "odd_word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * size(lines)",
-    "shouting": "2 * length(regexp_replace(text, '[^\\\\p{Lu}]+', '')) > word_chars",
-    "exclamations": "10 * (length(text) - length(replace(text, '!', ''))) > 3 * n_words",
-    "no_letters": "2 * length(regexp_replace(text, '[^\\\\p{L}]+', '')) < word_chars",
+    "repeated_lines": "10 * n_dup_lines > 3 * size(_lines)",
+    "shouting": "2 * length(regexp_replace(_text, '[^\\\\p{Lu}]+', '')) > word_chars",
+    "exclamations": "10 * (length(_text) - length(replace(_text, '!', ''))) > 3 * n_words",
+    "no_letters": "2 * length(regexp_replace(_text, '[^\\\\p{L}]+', '')) < word_chars",
 }
 
 
@@ -37,38 +41,57 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     n = _WINDOW
     return (
-        docs.withColumn("text", F.coalesce(F.col(text_col), F.lit("")))
-        .withColumn("words", F.expr(f"array_remove(split(text, '{_SPACE}+'), '')"))
-        .withColumn("lines", F.expr(r"filter(split(text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"))
-        .withColumn("runs", F.expr(f"case when size(words) > {n} then transform(sequence(1, size(words) - {n - 1}), i -> xxhash64(slice(words, i, {n}))) end"))
-        .withColumn("placed", F.expr("case when size(array_distinct(runs)) < size(runs) then array_sort(transform(runs, (x, i) -> struct(x, i))) end"))
+        docs.withColumn("_text", F.coalesce(F.col(text_col), F.lit("")))
+        .withColumn("_words", F.expr(f"array_remove(split(_text, '{_SPACE}+'), '')"))
+        .withColumn("_lines", F.expr(r"filter(split(_text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"))
+        .withColumn("_runs", F.expr(f"case when size(_words) > {n} then transform(sequence(1, size(_words) - {n - 1}), i -> xxhash64(slice(_words, i, {n}))) end"))
+        .withColumn("_placed", F.expr("case when size(array_distinct(_runs)) < size(_runs) then array_sort(transform(_runs, (x, i) -> struct(x, i))) end"))
         .withColumn(
-            "again",
-            F.expr("array_sort(transform(filter(placed, (r, i) -> r.x = get(placed, i - 1).x or r.x = get(placed, i + 1).x), r -> r.i))"),
+            "_again",
+            F.expr("array_sort(transform(filter(_placed, (r, i) -> r.x = get(_placed, i - 1).x or r.x = get(_placed, i + 1).x), r -> r.i))"),
         )
-        .withColumn("n_words", F.expr("cast(size(words) as long)"))
-        .withColumn("word_chars", F.expr("cast(length(array_join(words, '')) as long)"))
-        .withColumn("n_symbols", F.expr("cast(length(text) - length(regexp_replace(text, '[#*$%&|<>]+', '')) as long)"))
-        .withColumn("n_dup_lines", F.expr("cast(size(lines) - size(array_distinct(lines)) as long)"))
+        .withColumn("n_words", F.expr("cast(size(_words) as long)"))
+        .withColumn("word_chars", F.expr("cast(length(array_join(_words, '')) as long)"))
+        .withColumn("n_symbols", F.expr("cast(length(_text) - length(regexp_replace(_text, '[#*$%&|<>]+', '')) as long)"))
+        .withColumn("n_dup_lines", F.expr("cast(size(_lines) - size(array_distinct(_lines)) as long)"))
         .withColumn(
             "n_repeat_words",
             F.expr(
-                f"coalesce(aggregate(again, struct(0L as covered, -{n} as last), "
+                f"coalesce(aggregate(_again, struct(0L as covered, -{n} as last), "
                 f"(a, i) -> struct(a.covered + least({n}, i - a.last) as covered, i as last), a -> a.covered), 0L)"
             ),
         )
     )
 
 
-def order_rules(measured: DataFrame, rules: dict[str, str]) -> list[str]:
-    """Names of the rules by share of rejected rows per second of running time, best first."""
-    gain = {}
-    measured.count()
-    for name, rule in rules.items():
+def rejections(measured: DataFrame, rules: dict[str, str]) -> dict[tuple[str, ...], int]:
+    """How many rows each set of rules rejects together; one row a set, so never more than the sample has."""
+    broken = F.array_compact(F.array(*(F.when(F.expr(rule), F.lit(name)) for name, rule in rules.items()), F.lit(None).cast("string")))
+    return {tuple(r.broken): r["count"] for r in measured.groupBy(broken.alias("broken")).count().collect()}
+
+
+def running_times(measured: DataFrame, rules: dict[str, str]) -> dict[str, float]:
+    """Seconds that each rule adds to a job over the rows, each judged many times so that the job's own start is small."""
+    many = measured.withColumn("_round", F.explode(F.sequence(F.lit(1), F.lit(_ROUNDS))))
+
+    def seconds(rule: str) -> float:
         began = time.perf_counter()
-        share = measured.agg(F.avg(F.expr(rule).cast("int"))).first()[0] or 0.0
-        gain[name] = share / (time.perf_counter() - began)
-    return sorted(rules, key=lambda name: -gain[name])
+        many.agg(F.count_if(F.expr(rule))).first()
+        return time.perf_counter() - began
+
+    seconds("_round > 0")
+    alone = seconds("_round > 0")
+    return {name: max(seconds(rule) - alone, _LEAST_SECONDS) for name, rule in rules.items()}
+
+
+def cheapest_order(rejected: dict[tuple[str, ...], int], costs: dict[str, float]) -> list[str]:
+    """The rules by rejected rows per cost, each counted on the rows that the rules before it let pass."""
+    order, left = [], dict(rejected)
+    while len(order) < len(costs):
+        open_rules = [name for name in costs if name not in order]
+        order.append(max(open_rules, key=lambda name: (sum(n for broken, n in left.items() if name in broken) / costs[name], -costs[name])))
+        left = {broken: n for broken, n in left.items() if order[-1] not in broken}
+    return order
 
 
 def apply_quality_rules(docs: DataFrame, rules: dict[str, str] | None = None, text_col: str = "text", sample_rows: int = 2000) -> DataFrame:
@@ -76,19 +99,20 @@ def apply_quality_rules(docs: DataFrame, rules: dict[str, str] | None = None, te
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated runs. ``kept``: neither that nor any rule.
     The order of the rules comes from a sample of about ``sample_rows`` documents and doesn't change the result.
-    Null and empty texts fail. Columns that have a name used here are replaced. Repeated rows are judged alike; an empty table gives no rows.
+    Null and empty texts fail. Columns that have the name of a measure or verdict are replaced; all others stay. Repeated rows are judged alike; an empty table gives no rows.
     """
     rules = RULES if rules is None else rules
     rows = docs.count()
-    sample = stored(measure_texts(docs.select(F.col(text_col).alias("text")).sample(min(1.0, sample_rows / max(rows, 1)), seed=1)).drop("words", "runs", "placed", "again"), "rule-sample")
+    sample = stored(measure_texts(docs.select(F.col(text_col).alias("text")).sample(min(1.0, sample_rows / max(rows, 1)), seed=1)).drop("_words", "_runs", "_placed", "_again"), "rule-sample")
     cascade = F.when(F.col("base_failed"), False)
-    for name in order_rules(sample, rules):
+    passed = sample.filter(f"not ({_BASE_FAILED})")
+    for name in cheapest_order(rejections(passed, rules), running_times(passed, rules)):
         cascade = cascade.when(F.expr(rules[name]), False)
     return (
         measure_texts(docs, text_col)
-        .withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words"))
+        .withColumn("base_failed", F.expr(_BASE_FAILED))
         .withColumn("kept", cascade.otherwise(True))
-        .drop("words", "runs", "placed", "again", "lines")
+        .drop("_text", "_words", "_runs", "_placed", "_again", "_lines")
     )
 
 
