@@ -171,7 +171,9 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 8,
                 )
 
     found = stored(docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(describe, "doc long, line int, leaf long, whole long, tokens binary"), "lines")
-    passages = found.where("leaf is null").select("doc", "whole")
+    found = found.where("doc is not null and whole is not null")
+    # Dealt out once, for the grouping and for the join with its result.
+    passages = found.where("leaf is null").select("doc", "whole").repartition("whole")
     shared = passages.groupBy("whole").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"), F.count("doc").alias("docs"))
     shared = shared.where(f"keeper < last and docs >= {min_docs}").select("whole", "keeper")
     copied = passages.join(shared.hint("merge"), "whole").where("doc != keeper").select("doc", "whole")
