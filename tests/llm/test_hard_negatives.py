@@ -46,6 +46,15 @@ def test_equals_scoring_everything(vectors, monkeypatch):
     assert sorted(map(tuple, found.collect())) == mined_by_hand(rows, lambda i: i % 20 == 0)
 
 
+def test_many_blocks_of_anchors_share_one_copy_of_the_vectors(spark, monkeypatch):
+    # A copy of the 3,000 vectors and their sorted lists for each of the 750 blocks would take 1.7 GB in one task.
+    monkeypatch.setattr(module, "_BLOCK", 4)
+    monkeypatch.setattr(module, "_PART_ANCHORS", 2000)
+    vectors = spark.range(3000).selectExpr("id as vec_id", "id % 3 as label", "transform(sequence(1, 64), i -> sin(id * i)) as embedding")
+    found = module.hard_negatives(vectors, F.lit(True), positives=1, negatives=1)
+    assert found.select("anchor_id").distinct().count() > 2900
+
+
 def test_odd_rows_take_no_part(vectors):
     rows = [(i, v, "a") for i, v in enumerate([[1.0, 1.0], [0.9, 1.0], None, [1.0, None], [float("nan"), 1.0], [0.0, 0.0], [1.0, 1.0, 1.0], []])]
     rows += [(10, [0.5, 0.5], "b"), (11, [0.5, 0.5], None), (12, [float("inf"), 1.0], "b"), (13, [0.4, 0.6], "b"), (14, [-1.0, -1.0], "b")]

@@ -11,10 +11,11 @@ numbers, so all scores are exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from verdant.llm.vector_copies import SOUND
 
 _SHARD_ROWS = 32_768
 _BLOCK = 128
+_PART_ANCHORS = 8192
 _FIRST_READ = 64
 
 
@@ -70,21 +72,30 @@ def best_in_windows(points: np.ndarray, lists: np.ndarray, targets: np.ndarray,
     return best
 
 
-def _search(index: DataFrame, asked: DataFrame, find: Callable[..., list[tuple]], schema: str) -> DataFrame:
-    """Run ``find`` on every pair of a shard and a block of anchors."""
+def _search(rows: DataFrame, anchors: DataFrame, find: Callable[..., list[tuple]], schema: str) -> DataFrame:
+    """Run ``find`` on every shard with all anchors of a part, block by block.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split()[0] for field in schema.split(", ")]
-        for batch in batches:
-            for row in range(len(batch)):
-                ids, labels = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("ids", "labels"))
-                points = np.frombuffer(batch.column("points")[row].as_py(), dtype=np.int64).reshape(len(ids), -1)
-                lists = np.frombuffer(batch.column("lists")[row].as_py(), dtype=np.int32).reshape(len(ids), -1)
-                anchors = batch.column("anchors")[row].as_py()
-                found = find(points, lists, ids, labels, anchors, np.array([a["v"] for a in anchors], dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(len(names))], names=names)
-
-    return index.join(asked, ["size", "shard"]).select("points", "lists", "ids", "labels", "anchors").mapInArrow(run, schema)
+    Shards and parts are of limited size, and a task holds one of each at a time, however many blocks there are.
+    """
+    names = [field.split()[0] for field in schema.split(", ")]
+    kinds = pa.schema([(name, pa.int64()) for name in names])
+    block = _BLOCK
+
+    def run(table: pa.Table, anchors: pa.Table) -> pa.Table:
+        out = [kinds.empty_table()]
+        if len(table) and len(anchors):
+            table = table.sort_by("id")
+            ids, labels = table.column("id").to_numpy(), table.column("label").to_numpy()
+            points = pc.list_flatten(table.column("v")).to_numpy().reshape(len(ids), -1)
+            lists = np.argsort(points, axis=0, kind="stable").astype(np.int32)
+            for at in range(0, len(anchors), block):
+                some = anchors.slice(at, block).to_pylist()
+                found = find(points, lists, ids, labels, some, np.array([a["v"] for a in some], dtype=np.int64))
+                out.append(pa.table([pa.array([f[i] for f in found], pa.int64()) for i in range(len(names))], schema=kinds))
+        return pa.concat_tables(out)
+
+    pair = ("size", "shard", "part")
+    return rows.groupBy(*pair).cogroup(anchors.groupBy(*pair)).applyInArrow(run, schema)
 
 
 def hard_negatives(
@@ -110,22 +121,15 @@ def hard_negatives(
     rows = stored(rows.withColumn("label", F.xxhash64("label")), "vectors")
     shards = max(1, -(-rows.count() // _SHARD_ROWS))
 
-    def build(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        points = np.array(table.column("v").to_pylist(), dtype=np.int64)
-        lists = np.argsort(points, axis=0, kind="stable").astype(np.int32)
-        ids, labels = (pa.array([table.column(c).to_numpy()], pa.list_(pa.int64())) for c in ("id", "label"))
-        return pa.table({"size": table.column("size")[:1], "shard": table.column("shard")[:1], "points": [points.tobytes()], "lists": [lists.tobytes()], "ids": ids, "labels": labels})
-
-    placed = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    index = stored(placed.groupBy("size", "shard").applyInArrow(build, "size int, shard int, points binary, lists binary, ids array<long>, labels array<long>"), "lists")
+    anchors = stored(rows.where("anchor").select("id", "label", "v", "size"), "anchors")
+    parts = max(1, -(-anchors.count() // _PART_ANCHORS))
 
-    anchors = rows.where("anchor").select("id", "label", "v", "size")
-    blocks = max(1, -(-anchors.count() // _BLOCK))
+    def dealt(df: DataFrame, into: str, count: int, across: str, copies: int) -> DataFrame:
+        """Rows in ``count`` groups by their id, each once for every group of the other side."""
+        group = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+        return df.withColumn(into, group).withColumn(across, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
-    def in_blocks(anchors: DataFrame, *columns: str) -> DataFrame:
-        grouped = anchors.groupBy("size", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "label", "v", *columns)).alias("anchors"))
-        return grouped.select("size", "anchors", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    index = dealt(rows.select("id", "label", "v", "size"), "shard", shards, "part", parts)
 
     def find_positives(points, lists, ids, labels, anchors, targets) -> list[tuple]:
         allowed = np.stack([(labels == a["label"]) & (ids != a["id"]) for a in anchors])
@@ -137,7 +141,7 @@ def hard_negatives(
         place = Window.partitionBy(*by).orderBy(F.desc(score), other)
         return found.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k)
 
-    near = _search(index, in_blocks(anchors), find_positives, "id long, positive long, score long")
+    near = _search(index, dealt(anchors, "part", parts, "shard", shards), find_positives, "id long, positive long, score long")
     near = first(near, positives, ["id"], "score", "positive")
     near = stored(near.groupBy("id").agg(F.collect_list(F.struct("positive", "score")).alias("positives")), "positives")
 
@@ -153,5 +157,5 @@ def hard_negatives(
             out += [(anchors[t]["id"], positive, n, score, s) for n, s in zip(ids[found].tolist(), scores.tolist())]
         return out
 
-    found = _search(index, in_blocks(anchors.join(near, "id"), "positives"), find_negatives, "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long")
+    found = _search(index, dealt(anchors.join(near, "id"), "part", parts, "shard", shards), find_negatives, "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long")
     return first(found, negatives, ["anchor_id", "positive_id"], "negative_score", "negative_id").select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
