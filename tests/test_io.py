@@ -54,3 +54,17 @@ def test_write_once_ignores_interrupted_writes_and_skips_committed_ones(spark, t
     store.write_once(spark.range(3, 5), "epoch-2")
     assert store.names() == ["epoch-1", "epoch-2"]
     assert sorted(r.id for r in store.read_all().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_tables_are_compared_by_every_value_and_copy_without_a_shuffle(spark):
+    schema = "a string, b string, c array<long>, d struct<x: string, y: string>, e timestamp_ntz"
+    at = dt.datetime(2026, 1, 1, 0, 0, 0, 1)
+    rows = [("a,b", None, [1, 2], ("u", None), at), ("a", "b", None, None, None), ("a", "b", None, None, None)]
+    table = spark.createDataFrame(rows, schema)
+    assert csv_tables.same_bag(table, spark.createDataFrame(rows[::-1], schema)).first().equal
+    assert csv_tables.same_bag(table.limit(0), table.limit(0)).first().equal
+    changed = [(None, "a,b", *rows[0][2:]), (*rows[0][:3], (None, "u"), at), (*rows[0][:4], at.replace(microsecond=2)), (*rows[0][:2], [2, 1], *rows[0][3:])]
+    for other in ([rows[0], rows[0], rows[1]], rows[:2], *([row, *rows[1:]] for row in changed)):
+        assert not csv_tables.same_bag(table, spark.createDataFrame(other, schema)).first().equal
+    plan = csv_tables.same_bag(table, table)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan

@@ -110,13 +110,28 @@ def _comparable(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def fingerprint(df: DataFrame) -> DataFrame:
+    """One row with the number of rows and two sums of 64-bit hashes of them.
+
+    Every value of every row counts, copies count as often as they occur, and the order doesn't matter.
+    """
+    def text(field: T.StructField):
+        value = F.col(f"`{field.name}`")
+        return F.to_json(value, {"ignoreNullFields": "false"}) if isinstance(field.dataType, T.StructType) else value.cast("string")
+
+    row = F.to_json(F.array(*(text(f) for f in df.schema.fields)))  # quoted, so that no two different rows read alike
+    sums = (F.sum(F.xxhash64(F.lit(key), row).cast("decimal(20,0)")) for key in (1, 2))
+    return df.agg(F.struct(F.count(F.lit(1)).alias("rows"), *(total.alias(f"sum_{i}") for i, total in enumerate(sums))).alias("fingerprint"))
+
+
 def same_bag(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row with ``equal``: true when both hold the same rows with the same multiplicities."""
-    left = a.exceptAll(b).agg(F.count(F.lit(1)).alias("_l"))
-    right = b.exceptAll(a).agg(F.count(F.lit(1)).alias("_r"))
-    return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").select(
-        ((F.col("_l") == 0) & (F.col("_r") == 0)).alias("equal")
-    )
+    """One row with ``equal``: true when both hold the same rows with the same multiplicities.
+
+    Fingerprints of 128 bits are compared, so that no row is shuffled however large the tables are. Different tables
+    would pass for equal with a chance of about 1e-38.
+    """
+    other = fingerprint(b).withColumnRenamed("fingerprint", "other")
+    return fingerprint(a).crossJoin(other).select(F.col("fingerprint").eqNullSafe(F.col("other")).alias("equal"))
 
 
 def load_base_tables_csv(
