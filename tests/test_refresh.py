@@ -5,6 +5,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from verdant.plans import jobs, warehouse
+from verdant.plans.warehouse import Warehouse
 from verdant.sources.raw import read_raw_tables
 
 
@@ -34,3 +35,25 @@ def test_refresh_renews_all_that_is_made_from_the_marts(spark, small_dir, tmp_pa
         assert jobs._wh(spark, str(raw)).store.version("mart_orders") == stored
     finally:
         spark.conf.unset("spark.verdant.warehouse.dir")
+
+
+def test_only_the_tables_that_a_report_needs_are_made(spark, small_dir, tmp_path):
+    wh = Warehouse(spark, small_dir, str(tmp_path / "store"))
+    assert wh.mart("mart_users").count() > 0
+    assert set(wh.store.names()) == {"users", "mart_users"}
+    assert wh.mart("mart_orders").count() > 0
+    assert set(wh.store.names()) == {"users", "mart_users", "hot_users", "orders", "partners", "mart_orders"}
+
+
+def test_tables_made_later_never_mix_old_and_new_raw_data(spark, small_dir, tmp_path):
+    raw = tmp_path / "raw"
+    shutil.copytree(small_dir, raw, copy_function=shutil.copyfile)
+    raw.chmod(0o755)
+    wh = Warehouse(spark, str(raw), str(tmp_path / "store"))
+    before = wh.mart("mart_users").count()
+    (raw / "users.parquet").rename(tmp_path / "old.parquet")
+    read_raw_tables(spark, small_dir)["users"].where("user_id % 2 = 0").write.parquet(str(raw / "users.parquet"))
+    assert wh.mart("mart_users").count() == before  # stored tables stay until something new has to be made from raw data
+    orders = wh.mart("mart_orders")
+    assert wh.mart("mart_users").count() < before
+    assert orders.join(wh.mart("mart_users"), "user_id", "left_anti").isEmpty()
