@@ -92,9 +92,8 @@ def before_cutoff(df: DataFrame, ts: str, cutoff) -> DataFrame:
 def surviving_orders(
     order_batches: DataFrame, users: DataFrame, cutoff=DEFAULT_CUTOFF, hot_users: DataFrame | None = None
 ) -> DataFrame:
-    """Distinct raw orders of both batches that pass the causal and cut-off rules."""
-    rows = distinct_rows(before_cutoff(order_batches, "order_date", cutoff), ["batch", "order_id"])
-    return orders_after_signup(rows, users, hot_users)
+    """Raw orders of both batches, repeated deliveries included, that pass the causal and cut-off rules."""
+    return orders_after_signup(before_cutoff(order_batches, "order_date", cutoff), users, hot_users)
 
 
 def renumbered_orders(
@@ -102,10 +101,10 @@ def renumbered_orders(
 ) -> DataFrame:
     """Surviving orders with ``raw_order_id``, ``batch`` and a new gap-free ``order_id``.
 
-    Numbering follows (order_date, batch, raw order id).
+    Numbering follows (order_date, batch, raw order id); repeated deliveries count once.
     """
     kept = surviving_orders(order_batches, users, cutoff, hot_users).withColumnRenamed("order_id", "raw_order_id")
-    return gap_free_ids(kept, ["order_date", "batch", "raw_order_id"], "order_id")
+    return gap_free_ids(kept, ["order_date", "batch", "raw_order_id"], "order_id", drop_copies=True)
 
 
 def prepare_orders(
@@ -204,9 +203,9 @@ def requests_after_order(requests: DataFrame, orders: DataFrame) -> DataFrame:
 
 def prepare_support_requests(request_batches: DataFrame, orders: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """The support_requests base table, matched on prepared order ids."""
-    rows = distinct_rows(before_cutoff(request_batches, "request_date", cutoff), ["batch", "request_id"])
+    rows = before_cutoff(request_batches, "request_date", cutoff)
     kept = requests_after_order(rows, orders).withColumnRenamed("request_id", "raw_request_id")
-    numbered = gap_free_ids(kept, ["request_date", "batch", "raw_request_id"], "request_id")
+    numbered = gap_free_ids(kept, ["request_date", "batch", "raw_request_id"], "request_id", drop_copies=True)
     return numbered.select(
         "request_id",
         "order_id",
