@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from verdant.llm.language import identify_languages
-from verdant.llm.quality_ranking import score_quality
+from verdant.llm.quality_ranking import preference_pairs, score_quality
 from verdant.llm.toxicity import learn_toxicity, score_toxicity, text_terms
 
 PLAIN = "garden soil water plant leaf root seed sun rain tool path bed green tall small bright".split()
@@ -42,6 +42,14 @@ def test_quality_ranks_clean_text_above_junk(documents, labels):
     assert all(0 <= r.score <= 1 for r in scored.collect()) and scored.count() == 403
 
 
+def test_every_labelled_document_is_in_a_pair(spark):
+    rows = spark.range(60_000).selectExpr("id as doc_id", "if(id < 30, 0, 1) as label", "array(double(id), if(id < 30, -1.0D, 0.0D)) as x")
+    pairs = preference_pairs(rows, {0: 30, 1: 59_970}).selectExpr("x[0] as apart", "x[1] as sides").collect()
+    assert {r.sides for r in pairs} == {1.0} and len(pairs) == 59_970
+    # The ids of the good ones minus those of the bad ones, each of which is used about equally often.
+    assert abs(sum(r.apart for r in pairs) - sum(range(30, 60_000)) + 14.5 * 59_970) < 10_000
+
+
 def test_toxicity_finds_insults_anywhere(documents, labels):
     pick = random.Random(2)
     texts, truth = [], {}
