@@ -22,7 +22,7 @@ from verdant.operators import rollups as R
 from verdant.operators.skew import hot_keys
 from verdant.plans import marts as M
 from verdant.plans import prepare as P
-from verdant.session import scratch_path
+from verdant.session import fit_shuffles, scratch_path
 from verdant.sources.raw import read_raw_tables
 from verdant.sources.tables import SetDraft, TableSet, TableStore
 
@@ -97,6 +97,7 @@ class Warehouse:
         self.thin = thin
         self.seed = seed
         self._lock = threading.RLock()
+        self._fitted = False
 
     @property
     def raw(self) -> dict[str, DataFrame]:
@@ -135,6 +136,12 @@ class Warehouse:
         """A digest of the raw files, which changes with the raw data."""
         return hashlib.sha256(repr(self._raw_files()).encode()).hexdigest()
 
+    def _fit_shuffles(self) -> None:
+        """Make shuffles wide enough for this warehouse's tables, once."""
+        if not self._fitted:
+            fit_shuffles(self.spark, sum(size for _, size, _ in self._raw_files()))
+            self._fitted = True
+
     def _draft(self) -> SetDraft:
         """A new set, to be made from the raw collections as they are now."""
         reached, draft = self.reached, self.tables.draft()
@@ -194,6 +201,7 @@ class Warehouse:
         that no set mixes old and new raw data. Another run's newer set is looked at again.
         """
         with self._lock:
+            self._fit_shuffles()
             if self._follows:
                 self._follows.ensure("orders", *(n for n in ("users", "products", "partners", "hot_users") if set(names) & set(M.MART_NAMES)))
             while True:
@@ -242,6 +250,7 @@ class Warehouse:
         Until then, and when the run stops, readers keep the previous set. A rerun leaves the same tables.
         """
         with self._lock:
+            self._fit_shuffles()
             if self._follows:
                 self._follows.refresh()
             draft = self._draft()
