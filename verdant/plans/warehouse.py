@@ -169,7 +169,8 @@ class Warehouse:
                 return P.finish_orders(self._follows.base("orders"), raw["products"], raw["partners"], True, self.seed)
             return P.prepare_orders(raw["order_batches"], raw["users"], raw["products"], raw["partners"], cutoff, self.thin, self.seed, t("hot_users"))
 
-        # Sorting marts by time inside each file lets date filters skip row groups by their min/max statistics.
+        # Sorting marts by time inside each file lets date filters skip row groups by their min/max statistics. Basket
+        # items come in the order of their order's id, which follows time.
         recipes = {
             # The busy accounts, found once from the raw orders and shared by every join to users.
             "hot_users": lambda: hot_keys(raw["order_batches"], "user_id"),
@@ -181,7 +182,7 @@ class Warehouse:
             "support_requests": lambda: P.prepare_support_requests(raw["request_batches"], t("orders"), cutoff),
             "mart_orders": lambda: M.mart_orders(t("orders"), t("users"), t("partners"), t("hot_users")).sortWithinPartitions("order_date"),
             "mart_orders_no_preagg": lambda: M.mart_orders_no_preagg(t("mart_orders")),
-            "mart_baskets": lambda: M.mart_baskets(t("orders"), t("products"), t("partners")).sortWithinPartitions("order_date"),
+            "mart_baskets": lambda: M.mart_baskets(t("orders"), t("products"), t("partners")),
             "mart_support_requests": lambda: M.mart_support_requests(
                 t("support_requests"), t("orders"), t("partners"), t("users"), t("hot_users")
             ).sortWithinPartitions("request_date"),
