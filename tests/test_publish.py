@@ -9,7 +9,7 @@ from verdant.plans import jobs
 from verdant.plans.publish import prepare_json_collections, publish, published_table
 from verdant.plans.warehouse import Warehouse
 from verdant.sources.csv_tables import read_csv_table
-from verdant.sources.raw import JSON_COLLECTIONS, read_raw_tables, write_json_collections
+from verdant.sources.raw import JSON_COLLECTIONS, read_json_collections, read_raw_tables, write_json_collections
 from verdant.sources.tables import TableStore
 
 ANCHOR, AS_OF = jobs.ANCHOR, jobs.AS_OF
@@ -130,3 +130,11 @@ def test_json_collections_give_the_same_csv_tables(spark, small_dir, tmp_path, a
         assert r.rows_written == base[name].count()
         columns = [c for c in found.columns if c != "shipping_address"]
         assert found.select(columns).exceptAll(base[name].select(columns)).isEmpty()
+
+
+def test_compressed_json_collections_hold_the_same_rows(spark, small_dir, tmp_path):
+    raw = read_raw_tables(spark, small_dir)
+    write_json_collections(raw, str(tmp_path / "json"), "gzip")
+    assert list((tmp_path / "json" / "orders.json").glob("part-*.json.gz"))
+    for name, found in read_json_collections(spark, str(tmp_path / "json")).items():
+        assert found.count() == raw[name].count() and found.exceptAll(raw[name]).isEmpty()
