@@ -5,6 +5,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from verdant.plans import jobs, warehouse
+from verdant.plans.prepare import basket_items
 from verdant.plans.warehouse import Warehouse
 from verdant.sources.raw import read_raw_tables
 
@@ -57,3 +58,12 @@ def test_tables_made_later_never_mix_old_and_new_raw_data(spark, small_dir, tmp_
     orders = wh.mart("mart_orders")
     assert wh.mart("mart_users").count() < before
     assert orders.join(wh.mart("mart_users"), "user_id", "left_anti").isEmpty()
+
+
+def test_basket_items_are_taken_from_their_mart(spark, small_dir, tmp_path):
+    wh = Warehouse(spark, small_dir, str(tmp_path / "warehouse"))
+    wh.ensure("baskets", "mart_baskets")
+    assert wh.version("mart_baskets") < wh.version("baskets")  # versions sort by time
+    found, expected = wh.base("baskets"), basket_items(wh.base("orders"), wh.raw["products"])
+    assert found.dtypes == expected.dtypes and found.count() == expected.count()
+    assert found.exceptAll(expected).isEmpty()

@@ -92,6 +92,17 @@ def mart_baskets(orders: DataFrame, products: DataFrame, partners: DataFrame) ->
     )
 
 
+def items_of(mart: DataFrame) -> DataFrame:
+    """The baskets base table, as it stands in the basket mart."""
+    return mart.select(
+        F.col("order_id").cast("long"),
+        F.col("item_id").cast("long").alias("basket_item_id"),
+        F.col("sku").cast("long").alias("ordered_product_skus"),
+        F.col("item_price").alias("price_amount"),
+        "basket_total",
+    )
+
+
 def mart_support_requests(
     requests: DataFrame, orders: DataFrame, partners: DataFrame, users: DataFrame, hot_users: DataFrame | None = None
 ) -> DataFrame:

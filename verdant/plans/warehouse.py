@@ -164,6 +164,10 @@ class Warehouse:
         def t(name: str) -> DataFrame:
             return self._follows.base(name) if self._shared(name) else draft.read(name)
 
+        def baskets() -> DataFrame:
+            # The mart numbers the same items; taking them from there saves sorting all orders once more.
+            return M.items_of(draft.read("mart_baskets")) if "mart_baskets" in draft.versions else P.basket_items(t("orders"), raw["products"])
+
         def orders() -> DataFrame:
             if self._follows:
                 return P.finish_orders(self._follows.base("orders"), raw["products"], raw["partners"], True, self.seed)
@@ -178,7 +182,7 @@ class Warehouse:
             "users": lambda: P.prepare_users(raw["users"]),
             "products": lambda: P.prepare_products(raw["products"]),
             "partners": lambda: P.prepare_partners(raw["partners"]),
-            "baskets": lambda: P.basket_items(t("orders"), raw["products"]),
+            "baskets": baskets,
             "support_requests": lambda: P.prepare_support_requests(raw["request_batches"], t("orders"), cutoff),
             "mart_orders": lambda: M.mart_orders(t("orders"), t("users"), t("partners"), t("hot_users")).sortWithinPartitions("order_date"),
             "mart_orders_no_preagg": lambda: M.mart_orders_no_preagg(t("mart_orders")),
@@ -188,7 +192,7 @@ class Warehouse:
             ).sortWithinPartitions("request_date"),
             "mart_users": lambda: M.mart_users(t("users")),
         }
-        for name in self._lacking(names, draft.versions):
+        for name in self._lacking(tuple(sorted(names, key="baskets".__eq__)), draft.versions):
             if name in ROLLUPS:
                 build, source = ROLLUPS[name]
                 draft.write(build(t(source), self.cutoff, self.cutoff), name)
