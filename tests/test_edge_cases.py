@@ -180,6 +180,30 @@ def test_hot_key_split_join_equals_plain_join(spark):
         assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
 
 
+def test_hot_keys_are_found_without_shuffling_rare_ones(spark):
+    from verdant.operators.skew import hot_keys
+
+    # Made-up facts: keys 1 and 2 hold a tenth of the rows each, 3 exactly a hundredth, and all others are rare.
+    keys = [1] * 2000 + [2] * 2000 + [3] * 200 + [None] * 500 + list(range(10, 15810))
+    facts = spark.createDataFrame([(k,) for k in keys], "k long").repartition(3)
+    found = hot_keys(facts, "k", max_hot_keys=100)
+    assert sorted(r[0] for r in found.collect()) == [1, 2]
+    assert "hashpartitioning(_hot" not in found._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[-1]
+
+
+def test_rows_referred_to(spark):
+    from verdant.operators.lookups import rows_referred_to
+
+    # Made-up tickets: repeated, at the borders of blocks, without an order, and about orders that don't exist.
+    wanted = [1, 1, 63, 64, 4095, 4096, 9999, 10_000]
+    tickets = spark.createDataFrame([(k,) for k in [*wanted, None, 0, -5, 10_001, 900_000_000_000_000_001]], "order_id long")
+    orders = spark.range(1, 10_001).select(F.col("id").alias("o"), (F.col("id") * 2).alias("v"))
+    found = rows_referred_to(orders, "o", tickets, "order_id")
+    assert sorted((r.o, r.v) for r in found.collect()) == [(k, 2 * k) for k in sorted(set(wanted))]
+    assert rows_referred_to(orders, "o", tickets.limit(0), "order_id").isEmpty()
+    assert rows_referred_to(orders, "o", tickets, "order_id", limit=2).count() == 10_000
+
+
 def test_row_helpers(spark):
     from verdant.operators.rows import append_batches, first_row_per_key, sort_by_time
 

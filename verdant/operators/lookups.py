@@ -34,3 +34,21 @@ def lookup_map(df: DataFrame, key: str, value: str | Column) -> Column:
     return df.filter(F.col(key).isNotNull()).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(key), val)))
     ).scalar()
+
+
+def rows_referred_to(dim: DataFrame, dim_key: str, facts: DataFrame, fact_key: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The rows of ``dim`` whose whole-number key stands in ``facts``, found without shuffling ``dim``.
+
+    For few facts about a large table numbered without large gaps, such as tickets about orders. The keys are broadcast
+    as bits, those of 4096 numbers in a row. With more than ``limit`` such rows, ``dim`` comes back unchanged.
+    """
+    key = F.col(fact_key)
+    known = key.between(*(dim.agg(f(dim_key)).scalar() for f in (F.min, F.max)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+    words = facts.filter(known).groupBy(F.shiftright(key, 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    blocks = words.groupBy(F.shiftright("_word", 6).alias("_block")).agg(F.map_from_entries(F.collect_list(F.struct(F.col("_word").bitwiseAND(63), "_bits"))).alias("_words"))
+    if not is_small(blocks, limit):
+        return dim
+    found = dim.join(F.broadcast(blocks), F.shiftright(dim_key, 12) == F.col("_block"))
+    bits = F.coalesce(F.try_element_at("_words", F.shiftright(dim_key, 6).bitwiseAND(63)), F.lit(0).cast("long"))
+    return found.filter(F.getbit(bits, F.col(dim_key).bitwiseAND(63)) == 1).select(*dim.columns)

@@ -3,10 +3,10 @@
 A many-to-one join shuffles both sides by key, so every row of one key lands in
 one task. When a key holds a large share of the rows (one very busy account
 places about a tenth of all orders), that task dominates the stage. Here the
-keys holding more than ``1 / max_hot_keys`` of the rows are found exactly with
-one aggregate over the key column (map-side combined, so hot keys collapse
-before any shuffle). By construction there are at most ``max_hot_keys`` of
-them, so their few rows of the other side can be broadcast: the hot rows join
+keys holding more than ``1 / max_hot_keys`` of the rows are found exactly: a
+sketch of fixed size names the likely ones, and only these are counted, so rare
+keys are never shuffled. By construction there are at most ``max_hot_keys`` hot
+keys, so their few rows of the other side can be broadcast: the hot rows join
 them without a shuffle, in as many tasks as the hot rows already occupy, and
 only the remaining rows are shuffled.
 """
@@ -21,9 +21,12 @@ MAX_HOT_KEYS = 1000
 
 def hot_keys(facts: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Keys with more than 1/max_hot_keys of the non-NULL keyed rows (at most max_hot_keys rows)."""
-    total = facts.filter(F.col(key).isNotNull()).agg(F.count(F.lit(1)).alias("_n")).scalar()
-    counts = facts.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.filter(F.col("_rows") * F.lit(max_hot_keys) > total).select("_hot")
+    keys = facts.select(F.col(key).alias("_hot")).filter("_hot is not null")
+    # With eight times as many keys tracked, counts are off by less than a third of the share that makes a key hot.
+    top = F.call_function("approx_top_k", "_hot", F.lit(2 * max_hot_keys), F.lit(8 * max_hot_keys))
+    likely = keys.agg(F.count(F.lit(1)).alias("_total"), top.alias("_top")).select("_total", F.explode("_top.item").alias("_likely"))
+    counts = keys.join(F.broadcast(likely), F.col("_hot") == F.col("_likely")).groupBy("_hot", "_total").agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.filter(F.col("_rows") * F.lit(max_hot_keys) > F.col("_total")).select("_hot")
 
 
 def join_splitting_hot_keys(

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.operators.lookups import small_side
+from verdant.operators.lookups import rows_referred_to, small_side
 from verdant.plans.prepare import basket_items
 from verdant.operators.skew import join_splitting_hot_keys
 
@@ -111,6 +111,7 @@ def mart_support_requests(
     order_side = orders.select(
         F.col("order_id").alias("_oid"), "order_date", "basket_total", "profit", "referrer", "partner_id", "user_id"
     )
+    order_side = rows_referred_to(order_side, "_oid", requests, "order_id")
     buyers = users.select(F.col("user_id").alias("_uid"), "email", "created_date", "browser")
     with_orders = join_splitting_hot_keys(requests, order_side, "order_id", "_oid", "left").join(
         sellers, F.col("partner_id") == sellers["_pid"], "left"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from verdant.functions.calendar import ntz
 from verdant.functions.text import whole_number
 from verdant.operators.baskets import basket_total, explode_basket, thin_unpopular_products
-from verdant.operators.lookups import is_small, lookup_map
+from verdant.operators.lookups import is_small, lookup_map, rows_referred_to
 from verdant.operators.numbering import gap_free_ids
 from verdant.operators.skew import join_splitting_hot_keys
 from verdant.session import target_partitions
@@ -195,8 +195,10 @@ def requests_after_order(requests: DataFrame, orders: DataFrame) -> DataFrame:
 
     Ticket order numbers stay in a fixed range however large the data grows,
     so heavily ticketed orders are joined by broadcast and the rest by shuffle.
+    Orders without tickets are left out before it.
     """
     placed = orders.select(F.col("order_id").alias("_oid"), F.col("order_date").alias("_ordered"))
+    placed = rows_referred_to(placed, "_oid", requests, "order_id")
     matched = join_splitting_hot_keys(requests, placed, "order_id", "_oid", "inner")
     return matched.filter(F.col("_ordered") < F.col("request_date")).drop("_oid", "_ordered")
 
