@@ -39,7 +39,8 @@ def mart_orders(orders: DataFrame, users: DataFrame, partners: DataFrame, hot_us
         F.get_json_object("shipping_address", "$.city").alias("shipping_city"),
         F.get_json_object("shipping_address", "$.country").alias("shipping_country"),
     )
-    joined = join_splitting_hot_keys(orders.join(sellers, "partner_id", "left"), buyers, "user_id", "_uid", "left", hot_users)
+    # Partner details come last, so that they aren't shuffled with the orders.
+    joined = join_splitting_hot_keys(orders, buyers, "user_id", "_uid", "left", hot_users).join(sellers, "partner_id", "left")
     return joined.select(
         _text("order_id"),
         "order_date",
