@@ -204,6 +204,21 @@ def test_rows_referred_to(spark):
     assert rows_referred_to(orders, "o", tickets, "order_id", limit=2).count() == 10_000
 
 
+def test_daily_orders_keep_sums_and_averages(spark):
+    from verdant.operators.rollups import orders_partner_daily
+
+    # Made-up orders: two alike, one without a profit, one without a total.
+    day = dt.datetime(2026, 5, 1, 12)
+    rows = [("1", day, "p", 0.1, "10.10", 1.0, "r"), ("2", day, "p", 0.1, "10.10", None, "r"), ("3", day, "p", None, None, None, "r")]
+    orders = spark.createDataFrame(rows, "order_id string, order_date timestamp_ntz, partner_name string, partner_commission double, basket_total string, profit double, referrer string")
+    daily = orders_partner_daily(orders.withColumn("basket_total", F.col("basket_total").cast("decimal(18,2)")), day, day)
+    assert dict(daily.dtypes)["sum_of_basket_total"] == "decimal(28,2)"
+    found = {r.basket_total and str(r.basket_total): r[4:] for r in daily.collect()}
+    assert found == {"10.10": (2, 0.2, Decimal("20.20"), 10.1, 1.0, 1.0), None: (1, None, None, None, None, None)}
+    # Every order may be a group of its own, so a group holds five numbers and no decimal sums.
+    assert "sum(basket_total" not in daily._jdf.queryExecution().executedPlan().toString()
+
+
 def test_row_helpers(spark):
     from verdant.operators.rows import append_batches, first_row_per_key, sort_by_time
 

@@ -54,15 +54,31 @@ def support_daily_user_bitmaps(mart_support: DataFrame, anchor, as_of) -> DataFr
 
 
 def orders_partner_daily(mart_orders: DataFrame, anchor, as_of) -> DataFrame:
-    return mart_orders.groupBy(
+    """Per (shifted day, partner, basket total, referrer): orders, commission rates, revenue and profit.
+
+    Nearly every order is a group of its own, so each carries no more than it needs: the total is the same for all
+    orders of a group, and averages follow from sums and counts.
+    """
+    groups = mart_orders.groupBy(
         shifted_day("order_date", anchor, as_of).alias("day"), "partner_name", "basket_total", "referrer"
     ).agg(
         F.count("order_id").alias("count_of_order_id"),
         F.sum("partner_commission").alias("sum_of_partner_commission"),
-        F.sum("basket_total").alias("sum_of_basket_total"),
-        F.avg("basket_total").cast("double").alias("average_of_basket_total"),
         F.sum("profit").alias("sum_of_profit"),
-        F.avg("profit").alias("avg_profit"),
+        F.count("profit").alias("_profits"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    return groups.select(
+        "day",
+        "partner_name",
+        "basket_total",
+        "referrer",
+        "count_of_order_id",
+        "sum_of_partner_commission",
+        (F.col("basket_total") * F.col("_rows")).cast("decimal(28,2)").alias("sum_of_basket_total"),
+        F.col("basket_total").cast("double").alias("average_of_basket_total"),
+        "sum_of_profit",
+        F.try_divide("sum_of_profit", "_profits").alias("avg_profit"),
     )
 
 
