@@ -219,6 +219,18 @@ def test_daily_orders_keep_sums_and_averages(spark):
     assert "sum(basket_total" not in daily._jdf.queryExecution().executedPlan().toString()
 
 
+def test_keyed_counts_repeat_no_rows(spark):
+    from verdant.operators.metrics import orders_metrics
+
+    rows = [("a", "1", "2.00", "7"), ("a", "1", "2.00", "7"), ("a", None, "5.00", None), (None, "2", "3.00", "8")]
+    df = spark.createDataFrame(rows, "g string, order_id string, basket_total string, user_id string").withColumn("basket_total", F.col("basket_total").cast("decimal(18,2)"))
+    names = ["count_distinct_order_id", "sum_distinct_basket_total", "count_distinct_user_id"]
+    out = metric_query(df, ["g"], {k: orders_metrics()[k] for k in names})
+    assert {r.g: r[1:] for r in out.collect()} == {"a": (1, Decimal("7.00"), 1), None: (1, Decimal("3.00"), 1)}
+    assert "Expand" not in out._jdf.queryExecution().executedPlan().toString()
+    assert metric_query(df, [], {"n": orders_metrics()["count_distinct_order_id"]}).first().n == 2
+
+
 def test_row_helpers(spark):
     from verdant.operators.rows import append_batches, first_row_per_key, sort_by_time
 

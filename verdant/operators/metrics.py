@@ -2,11 +2,11 @@
 
 A metric is an aggregate ``Column``, a :class:`KeyedSum`, which adds a value
 once per distinct key (revenue once per order even when rows repeat an
-order), or an :class:`ExactMedian`, computed without gathering a group in one
-task. Keyed sums are pre-aggregated at (dimensions, key) grain, summed,
-and joined back to the other metrics on the dimensions with NULL-safe
-equality, so NULL groups survive. Both sides of that join hold one row per
-group.
+order), a :class:`KeyedCount` of the keys themselves, or an
+:class:`ExactMedian`, computed without gathering a group in one task. Keyed
+metrics of one key are pre-aggregated together at (dimensions, key) grain, and
+joined back to the other metrics on the dimensions with NULL-safe equality, so
+NULL groups survive. Both sides of that join hold one row per group.
 """
 
 from __future__ import annotations
@@ -28,6 +28,16 @@ class KeyedSum:
     key: str
 
 
+@dataclass(frozen=True)
+class KeyedCount:
+    """Number of distinct non-NULL ``key``s of each group.
+
+    Beside other distinct counts it takes less memory than ``count_distinct``, for which every row is repeated.
+    """
+
+    key: str
+
+
 @dataclass(frozen=True)
 class ExactMedian:
     """Exact median of the non-NULL ``value``s of each group, the two middle values averaged."""
@@ -35,14 +45,17 @@ class ExactMedian:
     value: str
 
 
+Metric = Column | KeyedSum | KeyedCount | ExactMedian
+
+
 def avg_double(col: str) -> Column:
     """Mean as a double; decimals are summed exactly before the division."""
     return F.sum(col).cast("double") / F.nullif(F.count(col), F.lit(0))
 
 
-def orders_metrics() -> dict[str, Column | KeyedSum]:
+def orders_metrics() -> dict[str, Metric]:
     return {
-        "count_distinct_order_id": F.count_distinct("order_id"),
+        "count_distinct_order_id": KeyedCount("order_id"),
         "count_of_order_id": F.count("order_id"),
         "sum_of_partner_commission": F.sum("partner_commission"),
         "sum_of_basket_total": F.sum("basket_total"),
@@ -56,7 +69,7 @@ def orders_metrics() -> dict[str, Column | KeyedSum]:
     }
 
 
-def baskets_metrics() -> dict[str, Column | KeyedSum]:
+def baskets_metrics() -> dict[str, Metric]:
     return {
         "count_of_product_name": F.count("product_name"),
         "sum_of_item_profit": F.sum("item_profit"),
@@ -66,7 +79,7 @@ def baskets_metrics() -> dict[str, Column | KeyedSum]:
     }
 
 
-def support_metrics() -> dict[str, Column | KeyedSum]:
+def support_metrics() -> dict[str, Metric]:
     return {
         "count_distinct_request_id": F.count_distinct("request_id"),
         "count_of_request_id": F.count("request_id"),
@@ -74,12 +87,12 @@ def support_metrics() -> dict[str, Column | KeyedSum]:
         "average_of_feedback_rating": F.avg("feedback_rating"),
         "count_distinct_user_id": F.count_distinct("user_id"),
         "support_tickets_per_customer": safe_ratio(F.count("request_id"), F.count_distinct("user_id"), 2),
-        "count_distinct_order_id": F.count_distinct("order_id"),
+        "count_distinct_order_id": KeyedCount("order_id"),
         "sum_distinct_basket_total": KeyedSum("basket_total", "order_id"),
     }
 
 
-def users_metrics() -> dict[str, Column | KeyedSum]:
+def users_metrics() -> dict[str, Metric]:
     return {
         "count_distinct_email": F.count_distinct("email"),
         "count_distinct_of_user_id": F.count_distinct("user_id"),
@@ -96,10 +109,13 @@ MART_METRICS = {
 }
 
 
-def keyed_sum(df: DataFrame, dims: list[str], spec: KeyedSum, name: str) -> DataFrame:
-    """Pre-aggregate to one row per (dims, key), then sum per dims."""
-    per_key = df.groupBy(*dims, spec.key).agg(F.max(spec.value).alias("_v"))
-    return per_key.groupBy(*dims).agg(F.sum("_v").alias(name))
+def keyed_metrics(df: DataFrame, dims: list[str], key: str, specs: dict[str, KeyedSum | KeyedCount]) -> DataFrame:
+    """Pre-aggregate to one row per (dims, key), then sum values and count keys per dims."""
+    values = {spec.value: f"_v{i}" for i, spec in enumerate(specs.values()) if isinstance(spec, KeyedSum)}
+    per_key = df.groupBy(*dims, F.col(key).alias("_key"))
+    per_key = per_key.agg(*(F.max(value).alias(name) for value, name in values.items())) if values else per_key.count()
+    found = {name: F.sum(values[spec.value]) if isinstance(spec, KeyedSum) else F.count("_key") for name, spec in specs.items()}
+    return per_key.groupBy(*dims).agg(*(metric.alias(name) for name, metric in found.items()))
 
 
 def exact_median(df: DataFrame, dims: list[str], value: str, name: str) -> DataFrame:
@@ -137,7 +153,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, dims: list[str]) -> DataFr
 def metric_query(
     df: DataFrame,
     dims: list[str | tuple[str, Column]],
-    metrics: dict[str, Column | KeyedSum | ExactMedian],
+    metrics: dict[str, Metric],
     where: Column | None = None,
 ) -> DataFrame:
     """``df.filter(where).groupBy(dims).agg(metrics)``, with keyed sums handled exactly.
@@ -151,14 +167,17 @@ def metric_query(
         rows = rows.withColumns(derived)
     names = [d if isinstance(d, str) else d[0] for d in dims]
     plain = {k: v for k, v in metrics.items() if isinstance(v, Column)}
-    keyed = {k: v for k, v in metrics.items() if isinstance(v, KeyedSum)}
+    keyed: dict[str, dict[str, KeyedSum | KeyedCount]] = {}
+    for k, v in metrics.items():
+        if isinstance(v, KeyedSum | KeyedCount):
+            keyed.setdefault(v.key, {})[k] = v
     medians = {k: v for k, v in metrics.items() if isinstance(v, ExactMedian)}
     if plain:
         out = rows.groupBy(*names).agg(*[v.alias(k) for k, v in plain.items()])
     else:
         out = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows")).drop("_rows")
-    for k, spec in keyed.items():
-        out = null_safe_join(out, keyed_sum(rows, names, spec, k), names)
+    for key, specs in keyed.items():
+        out = null_safe_join(out, keyed_metrics(rows, names, key, specs), names)
     for k, spec in medians.items():
         out = null_safe_join(out, exact_median(rows, names, spec.value, k), names)
     return out.select(*names, *metrics.keys())
@@ -169,8 +188,8 @@ def related_metric_query(
     related: DataFrame,
     key: str,
     dims: list[str],
-    metrics: dict[str, Column | KeyedSum | ExactMedian],
-    related_metrics: dict[str, Column | KeyedSum | ExactMedian],
+    metrics: dict[str, Metric],
+    related_metrics: dict[str, Metric],
 ) -> DataFrame:
     """Metrics of two tables side by side, grouped by fields of the first.
 
